@@ -159,7 +159,8 @@ def register(
 
 
 def write_registration(store: Store, reg: Registration) -> None:
-    """Store new places and keywords, and the rejected requests."""
+    """Store the per-request result, new places and keywords, and the rejected requests."""
+    store.insert_new("REGISTRATION", reg.requests)
     store.insert_new(
         "REJECTS",
         reg.rejects.select(

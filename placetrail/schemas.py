@@ -114,6 +114,10 @@ TABLES = {
     "FB_POST": "postid STRING, created_at TIMESTAMP, message STRING, pageid STRING",
     "FB_COMMENT": "commentid STRING, created_at TIMESTAMP, message STRING, postid STRING, userid STRING",
     "FB_USER": "userid STRING, name STRING",
+    "REGISTRATION": (
+        "seq BIGINT, kind STRING, keyword STRING, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE, "
+        "keyword_place_seq BIGINT, is_new BOOLEAN"
+    ),
     "REJECTS": "seq BIGINT, kind STRING, pos INT, item_id STRING, reason STRING, body STRING",
     "SEEN_ITEM": "source STRING, item_id STRING, first_seq BIGINT, first_received_at TIMESTAMP",
 }
@@ -136,6 +140,7 @@ TABLE_KEYS = {
     "FB_POST": ["postid"],
     "FB_COMMENT": ["commentid"],
     "FB_USER": ["userid"],
+    "REGISTRATION": ["seq"],
     "REJECTS": ["seq", "kind", "pos", "reason"],
     "SEEN_ITEM": ["source", "item_id"],
 }
