@@ -49,8 +49,8 @@ def place_requests(envelopes: DataFrame) -> DataFrame:
 
 
 def venue_requests(envelopes: DataFrame) -> DataFrame:
-    """Requests from decodable venue envelopes: the venue's name at its location."""
-    env = decoded(envelopes, "venue")
+    """Requests from decodable venue envelopes with an id: the venue's name at its location."""
+    env = decoded(envelopes, "venue").where(F.col("b.venue.id").isNotNull())
     lat, lng = F.col("b.venue.location.lat"), F.col("b.venue.location.lng")
     ok = F.coalesce(valid_point(lat, lng), F.lit(False))
     return env.select(
