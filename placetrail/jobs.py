@@ -17,7 +17,7 @@ from placetrail.operators.gazetteer import best_entry, completions, keyword_matc
 from placetrail.operators.selection import kth_smallest
 from placetrail.plans import backfill, batch, feed, foursquare, items, loaders, places, reports, twitter
 from placetrail.plans.registration import register_envelopes
-from placetrail.session import fresh_folder
+from placetrail.session import fresh_folder, keep
 from placetrail.sources import envelopes as env_source
 from placetrail.sources import files as file_source
 from placetrail.sources.inputs import read_input, stream_input
@@ -338,7 +338,7 @@ def _quantile_ranks(env: DataFrame, parts: int) -> list[int]:
 def insert_new_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips inserted batch by batch (and one batch replayed): the first occurrence of every id."""
     (env,) = _inputs(spark, data_dir, "envelopes")
-    env = env.where(F.col("kind") == "tips").checkpoint(eager=True)
+    env = keep(env.where(F.col("kind") == "tips"))
     store = new_store(spark)
     vm = spark.createDataFrame([], "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE")
     batches = _tip_batches(env)
@@ -354,7 +354,7 @@ def append_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     (env,) = _inputs(spark, data_dir, "envelopes")
     store = new_store(spark)
     vm = spark.createDataFrame([], "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE")
-    for b in _tip_batches(env.checkpoint(eager=True), 6):
+    for b in _tip_batches(keep(env), 6):
         foursquare.ingest_checkins(store, b, vm)
     return store.read("FQ_CHECKIN").select("seq", "venueid", "count")
 
@@ -364,7 +364,7 @@ def append_typed_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     (env,) = _inputs(spark, data_dir, "envelopes")
     store = new_store(spark)
     vm = spark.createDataFrame([], "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE")
-    for b in _tip_batches(env.where(F.col("kind") == "tips").checkpoint(eager=True), 3):
+    for b in _tip_batches(keep(env.where(F.col("kind") == "tips")), 3):
         foursquare.ingest_tips(store, b, vm)
     return store.read("FQ_TIP").select("tipid", "created_at", "message", "venueid", "userid")
 
@@ -372,7 +372,7 @@ def append_typed_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 def keys_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip ids of the later half of the envelopes, and whether the earlier half stored them."""
     (env,) = _inputs(spark, data_dir, "envelopes")
-    env = env.checkpoint(eager=True)
+    env = keep(env)
     n = env.count()
     m = kth_smallest(env, "seq", (n + 1) // 2)
     store = new_store(spark)

@@ -18,21 +18,24 @@ The same answer is computed in rounds over the whole set:
 Founders lie more than 100 m apart, so every founder-to-probe join is bounded per
 cube, and no step emits all pairs of a dense cluster. Requests with the same probe
 set are first collapsed into the earliest one, which settles every later copy. Each
-round cuts its lineage with a reliable checkpoint. The number of rounds grows with
+round cuts its lineage by writing its state as a stage table. The number of rounds grows with
 the longest chain of dependent requests; past ``max_rounds`` the job raises rather
 than return a partial answer.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import EARTH_RADIUS_M, PLACE_RADIUS_M, distance_m
 from placetrail.operators.spatial import CELL, with_home_cell, with_nearby_cells
-from placetrail.session import checkpoint_root
+from placetrail.session import Scratch, keep
 
 PROBES = "array<struct<lat:double,lng:double>>"
+log = logging.getLogger(__name__)
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -87,54 +90,67 @@ def elect_founders(
     ARRAY<STRUCT<lat, lng>> holding the proposed point. ``existing``: places founded
     earlier, as place_seq, lat, lng. Returns (seq, place_seq, founder).
     """
-    checkpoint_root(spark)
+    scratch = Scratch(spark, "election")
+    try:
+        return keep(_elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds))
+    finally:
+        scratch.close()
+
+
+def _elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds) -> DataFrame:
     req = requests.select(
         "seq", "plat", "plng", F.array_sort(F.array_distinct(F.col("probes").cast(PROBES))).alias("probes")
     )
     # Collapse requests with identical probe sets into the earliest one.
     reps = req.groupBy("probes").agg(F.min("seq").alias("rep"))
-    rep_of = req.join(reps, "probes").select("seq", "rep").checkpoint(eager=True)
+    rep_of = scratch.keep(req.join(reps, "probes").select("seq", "rep"))
     nodes = req.join(rep_of.where(F.col("seq") == F.col("rep")).select("seq"), "seq", "left_semi")
-    nodes = with_home_cell(nodes.select("seq", "plat", "plng", "probes"), "plat", "plng", search_m).checkpoint(eager=True)
-    probe_cells = _probe_cells(nodes, search_m).checkpoint(eager=True)
+    nodes = scratch.keep(with_home_cell(nodes.select("seq", "plat", "plng", "probes"), "plat", "plng", search_m))
+    probe_cells = scratch.keep(_probe_cells(nodes, search_m))
 
     if existing is None:
         existing = spark.createDataFrame([], "place_seq BIGINT, lat DOUBLE, lng DOUBLE")
-    founders = _founder_table(existing, search_m).checkpoint(eager=True)
-    undecided = nodes.select("seq").checkpoint(eager=True)
-    remaining = undecided.count()
+    earlier = scratch.keep(_founder_table(existing, search_m))
+    # Status per request: U undecided, F founder, N not a founder (place settled at the end).
+    state = scratch.keep(nodes.select("seq", F.lit("U").alias("status")))
+    remaining = state.count()
     rounds = 0
     while remaining > 0:
         rounds += 1
         if rounds > max_rounds:
             raise RoundLimitExceeded(f"place election still had {remaining} undecided requests after {max_rounds} rounds")
-        u_cells = probe_cells.join(undecided, "seq", "left_semi")
-        followers = _founders_in_range(u_cells, founders, search_m, radius_m).select("seq").distinct()
+        founders = earlier.unionByName(_elected(nodes, state))
+        undecided = state.where(F.col("status") == "U").select("seq")
+        followers = _founders_in_range(probe_cells.join(undecided, "seq", "left_semi"), founders, search_m, radius_m)
+        followers = followers.select("seq").distinct()
         open_ = undecided.join(followers, "seq", "left_anti")
         cell_min = nodes.join(open_, "seq", "left_semi").groupBy(*CELL).agg(F.min("seq").alias("m"))
-        blocking = (
-            probe_cells.join(open_, "seq", "left_semi").join(cell_min, CELL).groupBy("seq").agg(F.min("m").alias("m"))
-        )
+        blocking = probe_cells.join(open_, "seq", "left_semi").join(cell_min, CELL).groupBy("seq").agg(F.min("m").alias("m"))
         new_founders = blocking.where(F.col("m") >= F.col("seq")).select("seq")
-        decided = followers.withColumn("founder", F.lit(False)).unionByName(
-            new_founders.withColumn("founder", F.lit(True))
-        ).checkpoint(eager=True)
-        added = nodes.join(decided.where("founder"), "seq").select(
-            F.col("seq").alias("fseq"), F.col("plat").alias("flat"), F.col("plng").alias("flng"), *CELL
+        decided = followers.select("seq", F.lit("N").alias("new")).unionByName(
+            new_founders.select("seq", F.lit("F").alias("new"))
         )
-        founders = founders.unionByName(added).checkpoint(eager=True)
-        undecided = undecided.join(decided, "seq", "left_anti").checkpoint(eager=True)
-        left = undecided.count()
+        state = scratch.keep(
+            state.join(decided, "seq", "left").select("seq", F.coalesce("new", "status").alias("status"))
+        )
+        left = state.where(F.col("status") == "U").count()
         if left >= remaining:
             raise RuntimeError("place election made no progress")
         remaining = left
 
-    founder_seqs = founders.select(F.col("fseq").alias("seq"))
-    elected = nodes.select("seq").join(founder_seqs, "seq", "left_semi")
-    followers = nodes.select("seq").join(founder_seqs, "seq", "left_anti")
+    log.info("place election: %d rounds", rounds)
+    founders = earlier.unionByName(_elected(nodes, state))
+    elected = state.where(F.col("status") == "F").select("seq")
+    followers = state.where(F.col("status") == "N").select("seq")
     placed = _founders_in_range(probe_cells.join(followers, "seq", "left_semi"), founders, search_m, radius_m)
     placed = placed.groupBy("seq").agg(F.min("fseq").alias("place_seq"))
     rep_place = elected.select("seq", F.col("seq").alias("place_seq")).unionByName(placed)
     return rep_of.join(rep_place.withColumnRenamed("seq", "rep"), "rep").select(
         "seq", "place_seq", (F.col("seq") == F.col("place_seq")).alias("founder")
     )
+
+
+def _elected(nodes: DataFrame, state: DataFrame) -> DataFrame:
+    return nodes.join(state.where(F.col("status") == "F"), "seq", "left_semi").select(
+        F.col("seq").alias("fseq"), F.col("plat").alias("flat"), F.col("plng").alias("flng"), *CELL
+    )

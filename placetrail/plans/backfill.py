@@ -20,6 +20,7 @@ from placetrail.operators.dedup import first_per_key
 from placetrail.operators.tagging import count_containing, tag_by_keyword
 from placetrail.sources.files import parsed_files
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 
 def clean_tweet_export(export: DataFrame) -> DataFrame:
@@ -104,8 +105,8 @@ def backfill(store: Store, export: DataFrame, files: DataFrame) -> dict[str, Dat
     """Load the export once. Returns the frames it wrote, or None when the tweet table exists."""
     if store.exists("TW_TWEET"):
         return None
-    keywords = seed_keywords(files).checkpoint(eager=True)
-    rows = backfill_rows(export, keywords).checkpoint(eager=True)
+    keywords = keep(seed_keywords(files))
+    rows = keep(backfill_rows(export, keywords))
     authors = export_authors(export)
     if not rows.isEmpty():
         rows.select("raw").write.mode("overwrite").text(f"{store.root}/TW_ARCHIVE/batch=backfill")

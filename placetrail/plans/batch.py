@@ -17,6 +17,7 @@ from placetrail.plans import feed, foursquare, twitter
 from placetrail.plans.registration import Registration, register_envelopes
 from placetrail.sources.envelopes import envelope_rejects
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 # Stored tables that a batch run reports on.
 REPORTED_TABLES = [
@@ -40,7 +41,7 @@ class BatchResult:
 def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame,
                 batch_id: str = "all") -> BatchResult:
     """Run every request kind over ``envelopes`` against the store."""
-    envelopes = envelopes.checkpoint(eager=True)
+    envelopes = keep(envelopes)
     store.insert_new("REJECTS", envelope_rejects(envelopes.where(~F.col("kind").isin(*KNOWN_KINDS))))
     reg = register_envelopes(spark, store, envelopes, gazetteer)
     venues = foursquare.ingest_venues(store, envelopes, reg)

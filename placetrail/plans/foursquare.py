@@ -19,6 +19,7 @@ from placetrail.plans.items import ORDER, checkin_rows, photo_items, tip_items,
 from placetrail.plans.registration import Registration
 from placetrail.sources.envelopes import envelope_rejects
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 
 def _rejects(rows: DataFrame, kind: str, reason, item_col: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def ingest_venues(store: Store, envelopes: DataFrame, registration: Registration
         "venueid", "seq", "lat", "lng", "cateid", "category_name", "place_seq",
         F.when(F.col("reg_keyword").isNotNull(), keyword_id(F.col("reg_keyword"))).alias("query_id"),
     )
-    fresh = new_rows(venues, store.read("FQ_VENUE"), ["venueid"]).checkpoint(eager=True)
+    fresh = keep(new_rows(venues, store.read("FQ_VENUE"), ["venueid"]))
 
     cats = accepted.where(F.col("cateid").isNotNull()).select("cateid", "seq", F.col("category_name").alias("name"))
     store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["venue"])))
@@ -97,7 +98,7 @@ def ingest_checkins(store: Store, envelopes: DataFrame, venue_map: DataFrame) ->
     rejects = _rejects(rows, "checkin", reason)
     snaps = rows.where(reason.isNull()).withColumn("id", stable_id("checkin", F.col("venueid"), F.col("seq")))
     fresh = new_rows(snaps, store.read("FQ_CHECKIN"), ["id"])
-    placed = feed.attach_place(fresh, venue_map).checkpoint(eager=True)
+    placed = keep(feed.attach_place(fresh, venue_map))
     store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["checkin"])))
     store.insert_new("FEED", feed.feed_from_checkins(placed))
     store.insert_new("FQ_CHECKIN", placed.select("id", "seq", "venueid", "created_at", "count"))
@@ -128,7 +129,7 @@ def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind
     accepted = items.where(reason.isNull()).select(*ORDER, key, "created_at", payload, "venueid", "userid")
     firsts = first_per_key(accepted, [key], ORDER)
     fresh = new_rows(firsts, store.read(table), [key])
-    placed = feed.attach_place(fresh, venue_map).checkpoint(eager=True)
+    placed = keep(feed.attach_place(fresh, venue_map))
 
     store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, [kind])))
     store.insert_new("FQ_USER", foursquare_users(items))

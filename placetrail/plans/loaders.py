@@ -22,6 +22,7 @@ from placetrail.operators.dedup import first_per_key
 from placetrail.plans.registration import Registration, register, write_registration
 from placetrail.sources.files import file_rejects, parsed_files
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 FILE_ORDER = ["file_id", "pos"]
 
@@ -222,7 +223,7 @@ def seed_requests(files: DataFrame) -> DataFrame:
 def seed_places(spark: SparkSession, store: Store, files: DataFrame, gazetteer: DataFrame) -> Registration:
     """Register the starter lists before any envelope, with the rules of live registration."""
     reg = register(spark, seed_requests(files), gazetteer, store.read("PLACE"), store.read("QUERY"))
-    reg.requests = reg.requests.checkpoint(eager=True)
+    reg.requests = keep(reg.requests)
     store.insert_new("REJECTS", file_rejects(files.where(F.col("kind").isin("places", "queries"))))
     write_registration(store, reg)
     return reg

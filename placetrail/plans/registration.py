@@ -28,6 +28,7 @@ from placetrail.operators.election import elect_founders
 from placetrail.operators.gazetteer import keyword_candidates
 from placetrail.sources.envelopes import decoded
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 REQUEST = "seq BIGINT, kind STRING, keyword STRING, has_point BOOLEAN, point_ok BOOLEAN, lat DOUBLE, lng DOUBLE"
 
@@ -113,7 +114,7 @@ def register(
 ) -> Registration:
     """Resolve requests to places in seq order, after any places and keywords already stored."""
     accepted, rejects = prepare(requests, gazetteer, country)
-    accepted = accepted.checkpoint(eager=True)
+    accepted = keep(accepted)
     if existing_places is None:
         existing_places = spark.createDataFrame([], "place_seq BIGINT, id STRING, name STRING, lat DOUBLE, lng DOUBLE")
     if existing_keywords is None:
@@ -122,7 +123,7 @@ def register(
         spark, accepted.select("seq", "plat", "plng", "probes"),
         existing_places.select("place_seq", "lat", "lng"), max_rounds=max_rounds,
     )
-    placed = accepted.join(elected, "seq").checkpoint(eager=True)
+    placed = keep(accepted.join(elected, "seq"))
 
     new_places = placed.where("founder").select(
         F.col("seq").alias("place_seq"),
@@ -179,6 +180,6 @@ def register_envelopes(spark: SparkSession, store: Store, envelopes: DataFrame,
         spark, registration_requests(envelopes), gazetteer,
         existing_places=store.read("PLACE"), existing_keywords=store.read("QUERY"),
     )
-    reg.requests = reg.requests.checkpoint(eager=True)
+    reg.requests = keep(reg.requests)
     write_registration(store, reg)
     return reg

@@ -19,6 +19,7 @@ from placetrail.plans import feed
 from placetrail.plans.items import ORDER, tweet_items
 from placetrail.sources.envelopes import envelope_rejects
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 TWEET_COLUMNS = [
     "id", "seq", "created_at", "text", "hashtags", "lat", "lng", "favorite_count", "tw_user_id", "query_id", "place_id",
@@ -49,8 +50,8 @@ def first_tweets(envelopes: DataFrame) -> DataFrame:
     """One row per accepted tweet id, from its first occurrence, with its raw JSON."""
     items = tweet_items(envelopes)
     accepted = items.where(tweet_reject_reason().isNull())
-    keep = [*ORDER, *[c for c in TWEET_COLUMNS if c != "seq"], "user_name", "user_screen_name", "raw"]
-    return first_per_key(accepted.select(*keep), ["id"], ORDER)
+    cols = [*ORDER, *[c for c in TWEET_COLUMNS if c != "seq"], "user_name", "user_screen_name", "raw"]
+    return first_per_key(accepted.select(*cols), ["id"], ORDER)
 
 
 def archive_folder(store: Store, batch_id: str) -> str:
@@ -65,7 +66,7 @@ def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") ->
         tweet_reject_reason().alias("reason"), F.lit(None).cast("string").alias("body"),
     )
     fresh = new_rows(first_tweets(envelopes), store.read("TW_TWEET").where(F.col("keyword").isNull()), ["id"])
-    fresh = fresh.checkpoint(eager=True)
+    fresh = keep(fresh)
 
     store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["tweets"])))
     authors = first_per_key(

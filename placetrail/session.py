@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -53,3 +54,39 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class Scratch:
+    """Stage tables for one job, written as Parquet under the shared checkpoint folder.
+
+    Writing a stage and reading it back cuts the lineage in one job, and the files
+    survive the loss of an executor. The folder is made by this object and removed
+    by ``close()``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str = "stage"):
+        self.spark = spark
+        self.root = fresh_folder(spark, purpose)
+        self._n = 0
+
+    def keep(self, df):
+        """Write the frame once and return a frame that reads the written rows."""
+        self._n += 1
+        path = f"{self.root}/{self._n:05d}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            fs.delete(p, True)
+
+
+def keep(df):
+    """Write a frame once to a stage table in the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

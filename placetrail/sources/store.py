@@ -66,7 +66,8 @@ class Store:
         """The table under its declared schema; a table never written has no rows."""
         schema = schemas.table_schema(name)
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            # Partition columns come back last; restore the declared order.
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -126,30 +127,3 @@ class Store:
             self.read(name).createOrReplaceTempView(name)
             names.append(name)
         return names
-
-
-def stored_rows(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialise a frame reliably (in the shared checkpoint folder) before it is written
-    to several tables, so later writes cannot change which rows it holds."""
-    from placetrail.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-def with_nulls(df: DataFrame, ddl: str) -> DataFrame:
-    """Add the missing columns of a schema as typed nulls."""
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromDDL(ddl)
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)

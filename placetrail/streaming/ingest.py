@@ -22,6 +22,7 @@ from placetrail.plans.batch import ingest_step
 from placetrail.plans.items import ORDER, photo_items, tip_items, tweet_items
 from placetrail.plans.registration import register_envelopes
 from placetrail.sources.store import Store
+from placetrail.session import keep
 
 
 def _start(stream: DataFrame, step, checkpoint_location: str, available_now: bool, query_name: str | None) -> StreamingQuery:
@@ -67,7 +68,7 @@ def start_insert_new(envelopes: DataFrame, store: Store, checkpoint_location: st
     """Keep the first sighting of every tweet, tip and photo id across micro-batches."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        insert_seen(store, batch.checkpoint(eager=True))
+        insert_seen(store, keep(batch))
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
 
@@ -77,7 +78,7 @@ def start_register(envelopes: DataFrame, store: Store, gazetteer: DataFrame, che
     """Register place and venue requests across micro-batches against the stored places."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        kinds = batch.where(F.col("kind").isin("place", "venue")).checkpoint(eager=True)
+        kinds = keep(batch.where(F.col("kind").isin("place", "venue")))
         register_envelopes(batch.sparkSession, store, kinds, gazetteer)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
