@@ -455,6 +455,18 @@ def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(FEED_ROWS_BY_SOURCE_SQL)
 
 
+def unresolved_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tips, photos and check-ins that stay out of the feed, with the reason."""
+    store = _batch(spark, data_dir)
+    return reports.unresolved_activity(store)
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows a batch run sent to the rejects table, counted by request kind and reason."""
+    store = _batch(spark, data_dir)
+    return store.read("REJECTS").groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 # --- streams ---------------------------------------------------------------------------------------
 
 

@@ -133,3 +133,26 @@ def coordinate_texts(envelopes: DataFrame, files: DataFrame) -> DataFrame:
 def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Number the rows of a small, already limited frame."""
     return df.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
+
+
+def unresolved_activity(store: Store) -> DataFrame:
+    """Stored activity (source, source_id, seq, venueid) whose venue gives it no place, with why:
+    'unknown venue', 'venue registered later' or 'venue without place'."""
+    from placetrail.plans.feed import venue_places
+
+    activity = (
+        store.read("FQ_TIP").select(F.lit("FQ_TIP").alias("source"), F.col("tipid").alias("source_id"), "seq", "venueid")
+        .unionByName(store.read("FQ_PHOTO").select(
+            F.lit("FQ_PHOTO").alias("source"), F.col("photoid").alias("source_id"), "seq", "venueid"))
+        .unionByName(store.read("FQ_CHECKIN").select(
+            F.lit("FQ_CHECKIN").alias("source"), F.col("seq").cast("string").alias("source_id"), "seq", "venueid"))
+    )
+    venues = store.read("FQ_VENUE").select("venueid", F.col("seq").alias("vseq"))
+    placed = venue_places(store.read("FQ_VENUE"), store.read("QUERY"), store.read("PLACE")).select("venueid", "place_seq")
+    joined = activity.join(venues, "venueid", "left").join(placed, "venueid", "left")
+    reason = (
+        F.when(F.col("vseq").isNull(), F.lit("unknown venue"))
+        .when(F.col("vseq") >= F.col("seq"), F.lit("venue registered later"))
+        .when(F.col("place_seq").isNull(), F.lit("venue without place"))
+    )
+    return joined.where(reason.isNotNull()).select("source", "source_id", "seq", "venueid", reason.alias("reason"))
