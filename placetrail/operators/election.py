@@ -103,22 +103,22 @@ def _elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds) -
     )
     # Collapse requests with identical probe sets into the earliest one.
     reps = req.groupBy("probes").agg(F.min("seq").alias("rep"))
-    rep_of = scratch.keep(req.join(reps, "probes").select("seq", "rep"))
-    nodes = req.join(rep_of.where(F.col("seq") == F.col("rep")).select("seq"), "seq", "left_semi")
-    nodes = scratch.keep(with_home_cell(nodes.select("seq", "plat", "plng", "probes"), "plat", "plng", search_m))
+    nodes = req.join(reps, "probes").where(F.col("seq") == F.col("rep")).select("seq", "plat", "plng", "probes")
+    nodes = scratch.keep(with_home_cell(nodes, "plat", "plng", search_m))
     probe_cells = scratch.keep(_probe_cells(nodes, search_m))
 
     if existing is None:
         existing = spark.createDataFrame([], "place_seq BIGINT, lat DOUBLE, lng DOUBLE")
-    earlier = scratch.keep(_founder_table(existing, search_m))
+    earlier = _founder_table(existing, search_m)
     # Status per request: U undecided, F founder, N not a founder (place settled at the end).
-    state = scratch.keep(nodes.select("seq", F.lit("U").alias("status")))
-    remaining = state.count()
+    state = nodes.select("seq", F.lit("U").alias("status"))
     rounds = 0
-    while remaining > 0:
+    while True:
+        if state.where(F.col("status") == "U").isEmpty():
+            break
         rounds += 1
         if rounds > max_rounds:
-            raise RoundLimitExceeded(f"place election still had {remaining} undecided requests after {max_rounds} rounds")
+            raise RoundLimitExceeded(f"place election still had undecided requests after {max_rounds} rounds")
         founders = earlier.unionByName(_elected(nodes, state))
         undecided = state.where(F.col("status") == "U").select("seq")
         followers = _founders_in_range(probe_cells.join(undecided, "seq", "left_semi"), founders, search_m, radius_m)
@@ -133,10 +133,6 @@ def _elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds) -
         state = scratch.keep(
             state.join(decided, "seq", "left").select("seq", F.coalesce("new", "status").alias("status"))
         )
-        left = state.where(F.col("status") == "U").count()
-        if left >= remaining:
-            raise RuntimeError("place election made no progress")
-        remaining = left
 
     log.info("place election: %d rounds", rounds)
     founders = earlier.unionByName(_elected(nodes, state))
@@ -145,6 +141,7 @@ def _elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds) -
     placed = _founders_in_range(probe_cells.join(followers, "seq", "left_semi"), founders, search_m, radius_m)
     placed = placed.groupBy("seq").agg(F.min("fseq").alias("place_seq"))
     rep_place = elected.select("seq", F.col("seq").alias("place_seq")).unionByName(placed)
+    rep_of = req.join(reps, "probes").select("seq", "rep")
     return rep_of.join(rep_place.withColumnRenamed("seq", "rep"), "rep").select(
         "seq", "place_seq", (F.col("seq") == F.col("place_seq")).alias("founder")
     )

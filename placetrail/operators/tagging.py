@@ -12,31 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keyword lists up to this many entries are broadcast to every text partition.
-BROADCAST_KEYWORDS = 10_000
+# Keyword lists up to this many entries are broadcast and tested against every text
+# (cost: texts x keywords substring tests); longer lists take the n-gram join.
+BROADCAST_KEYWORDS = 256
 # Leading characters of a keyword used as the join key for long lists.
 GRAM = 3
 
 
 def _gram_join(texts: DataFrame, keywords: DataFrame, id_col: str) -> DataFrame:
-    kw = keywords.withColumn("g", F.substring("keyword", 1, GRAM)).withColumn("glen", F.length("g"))
+    """Candidates from an equi-join of each keyword's first characters with the distinct
+    character n-grams of each text; only candidate pairs are checked in full."""
+    kw = keywords.withColumn("g", F.substring("keyword", 1, GRAM))
     grams = texts.select(
-        id_col, "text",
+        id_col,
         F.explode(
-            F.transform(
+            F.array_distinct(F.flatten(F.transform(
                 F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1))),
                 lambda i: F.array(*[F.substring(F.col("text"), i, n) for n in range(1, GRAM + 1)]),
-            )
-        ).alias("gs"),
-    ).select(id_col, "text", F.explode(F.array_distinct("gs")).alias("g")).distinct()
-    return grams.join(kw, "g").where(F.col("text").contains(F.col("keyword"))).select(id_col, "keyword").distinct()
+            )))
+        ).alias("g"),
+    )
+    candidates = grams.join(kw, "g").select(id_col, "keyword").distinct()
+    return candidates.join(texts, id_col).where(F.col("text").contains(F.col("keyword"))).select(id_col, "keyword").distinct()
 
 
-def tag_by_keyword(texts: DataFrame, keywords: DataFrame, id_col: str = "id") -> DataFrame:
+def tag_by_keyword(texts: DataFrame, keywords: DataFrame, id_col: str = "id",
+                   broadcast_keywords: int = BROADCAST_KEYWORDS) -> DataFrame:
     """(id, keyword) for every text that contains a keyword; empty keywords are never used."""
     kw = keywords.select("keyword").where(F.col("keyword").isNotNull() & (F.length("keyword") > 0)).distinct()
     t = texts.select(id_col, "text").where(F.col("text").isNotNull())
-    if kw.count() <= BROADCAST_KEYWORDS:
+    if kw.count() <= broadcast_keywords:
         return t.join(F.broadcast(kw), F.col("text").contains(F.col("keyword"))).select(id_col, "keyword").distinct()
     return _gram_join(t, kw, id_col)
 

@@ -42,15 +42,16 @@ def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazette
                 batch_id: str = "all") -> BatchResult:
     """Run every request kind over ``envelopes`` against the store."""
     envelopes = keep(envelopes)
-    store.insert_new("REJECTS", envelope_rejects(envelopes.where(~F.col("kind").isin(*KNOWN_KINDS))))
-    reg = register_envelopes(spark, store, envelopes, gazetteer)
-    venues = foursquare.ingest_venues(store, envelopes, reg)
-    venue_map = feed.stored_venue_places(store)
-    tweets = twitter.ingest_tweets(store, envelopes, batch_id)
-    checkins = foursquare.ingest_checkins(store, envelopes, venue_map)
-    store.insert_new("FQ_USER", foursquare.foursquare_users(foursquare.all_fq_items(envelopes)))
-    tips = foursquare.ingest_tips(store, envelopes, venue_map)
-    photos = foursquare.ingest_photos(store, envelopes, venue_map)
+    with store.collect_rejects():
+        store.insert_rejects(envelope_rejects(envelopes.where(~F.col("kind").isin(*KNOWN_KINDS))))
+        reg = register_envelopes(spark, store, envelopes, gazetteer)
+        venues = foursquare.ingest_venues(store, envelopes, reg)
+        venue_map = feed.stored_venue_places(store)
+        tweets = twitter.ingest_tweets(store, envelopes, batch_id)
+        checkins = foursquare.ingest_checkins(store, envelopes, venue_map)
+        store.insert_new("FQ_USER", foursquare.foursquare_users(foursquare.all_fq_items(envelopes)))
+        tips = foursquare.ingest_tips(store, envelopes, venue_map, users=False)
+        photos = foursquare.ingest_photos(store, envelopes, venue_map, users=False)
     return BatchResult(reg, venues, tweets, checkins, tips, photos)
 
 

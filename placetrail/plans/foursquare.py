@@ -72,7 +72,7 @@ def ingest_venues(store: Store, envelopes: DataFrame, registration: Registration
     fresh = keep(new_rows(venues, store.read("FQ_VENUE"), ["venueid"]))
 
     cats = accepted.where(F.col("cateid").isNotNull()).select("cateid", "seq", F.col("category_name").alias("name"))
-    store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["venue"])))
+    store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["venue"])))
     store.insert_new("FQ_CATEGORY", first_per_key(cats, ["cateid"], ["seq"]).select("cateid", "name"))
     store.insert_new("FQ_VENUE", fresh.select("venueid", "seq", "query_id", "lat", "lng", "cateid"))
     return fresh.select("venueid", "seq", "lat", "lng", "cateid", "category_name", "place_seq")
@@ -99,7 +99,7 @@ def ingest_checkins(store: Store, envelopes: DataFrame, venue_map: DataFrame) ->
     snaps = rows.where(reason.isNull()).withColumn("id", stable_id("checkin", F.col("venueid"), F.col("seq")))
     fresh = new_rows(snaps, store.read("FQ_CHECKIN"), ["id"])
     placed = keep(feed.attach_place(fresh, venue_map))
-    store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["checkin"])))
+    store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["checkin"])))
     store.insert_new("FEED", feed.feed_from_checkins(placed))
     store.insert_new("FQ_CHECKIN", placed.select("id", "seq", "venueid", "created_at", "count"))
     return placed.select("seq", "venueid", "created_at", "count", "place_seq")
@@ -119,7 +119,7 @@ def all_fq_items(envelopes: DataFrame) -> DataFrame:
     return tip_items(envelopes).select(*cols).unionByName(photo_items(envelopes).select(*cols))
 
 
-def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind: str) -> DataFrame:
+def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind: str, users: bool = True) -> DataFrame:
     if kind == "tips":
         items, key, table, source, payload = tip_items(envelopes), "tipid", "FQ_TIP", feed.feed_from_tips, "message"
     else:
@@ -131,19 +131,21 @@ def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind
     fresh = new_rows(firsts, store.read(table), [key])
     placed = keep(feed.attach_place(fresh, venue_map))
 
-    store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, [kind])))
-    store.insert_new("FQ_USER", foursquare_users(items))
+    store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, [kind])))
+    if users:
+        store.insert_new("FQ_USER", foursquare_users(items))
     store.insert_new("FEED", source(placed))
     store.insert_new(table, placed.select(key, "seq", "created_at", payload, "venueid", "userid"))
     return placed.select(key, "seq", "created_at", payload, "venueid", "userid", "place_seq")
 
 
-def ingest_tips(store: Store, envelopes: DataFrame, venue_map: DataFrame) -> DataFrame:
+def ingest_tips(store: Store, envelopes: DataFrame, venue_map: DataFrame, users: bool = True) -> DataFrame:
     """Store new tips and every new author, feed the resolved tips; returns the tips stored
-    by this batch with their place_seq (null when unresolved)."""
-    return _ingest_items(store, envelopes, venue_map, "tips")
+    by this batch with their place_seq (null when unresolved). ``users=False`` leaves the
+    authors to the caller (who stores tip and photo authors together)."""
+    return _ingest_items(store, envelopes, venue_map, "tips", users)
 
 
-def ingest_photos(store: Store, envelopes: DataFrame, venue_map: DataFrame) -> DataFrame:
+def ingest_photos(store: Store, envelopes: DataFrame, venue_map: DataFrame, users: bool = True) -> DataFrame:
     """As ingest_tips, for photos; ``photo`` is the prefix followed by the suffix."""
-    return _ingest_items(store, envelopes, venue_map, "photos")
+    return _ingest_items(store, envelopes, venue_map, "photos", users)

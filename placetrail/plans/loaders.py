@@ -80,7 +80,7 @@ def facebook_users(files: DataFrame) -> DataFrame:
 def load_facebook(store: Store, files: DataFrame) -> DataFrame:
     """Write page, post, comment and user tables; returns each stored comment with its post's page."""
     fb = files.where(F.col("kind").isin("fb_page", "fb_posts", "fb_comments"))
-    store.insert_new("REJECTS", file_rejects(fb))
+    store.insert_rejects(file_rejects(fb))
     store.insert_new("FB_PAGE", facebook_pages(fb))
     store.insert_new("FB_POST", facebook_posts(fb))
     store.insert_new("FB_USER", facebook_users(fb))
@@ -112,7 +112,7 @@ def load_foursquare(store: Store, files: DataFrame) -> DataFrame:
     """Write venue, category, check-in, tip, photo and user tables from files, with no
     place resolution and no feed; returns each table's stored row count."""
     fq = files.where(F.col("kind").isin("fq_venue", "fq_checkin", "fq_tips", "fq_photos"))
-    store.insert_new("REJECTS", file_rejects(fq))
+    store.insert_rejects(file_rejects(fq))
 
     v = parsed_files(fq, "fq_venue", schemas.VENUE_BODY)
     first_cat = F.get(F.col("b.venue.categories"), 0)
@@ -224,6 +224,6 @@ def seed_places(spark: SparkSession, store: Store, files: DataFrame, gazetteer:
     """Register the starter lists before any envelope, with the rules of live registration."""
     reg = register(spark, seed_requests(files), gazetteer, store.read("PLACE"), store.read("QUERY"))
     reg.requests = keep(reg.requests)
-    store.insert_new("REJECTS", file_rejects(files.where(F.col("kind").isin("places", "queries"))))
+    store.insert_rejects(file_rejects(files.where(F.col("kind").isin("places", "queries"))))
     write_registration(store, reg)
     return reg

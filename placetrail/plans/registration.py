@@ -123,7 +123,7 @@ def register(
         spark, accepted.select("seq", "plat", "plng", "probes"),
         existing_places.select("place_seq", "lat", "lng"), max_rounds=max_rounds,
     )
-    placed = keep(accepted.join(elected, "seq"))
+    placed = accepted.join(elected, "seq")
 
     new_places = placed.where("founder").select(
         F.col("seq").alias("place_seq"),
@@ -162,12 +162,11 @@ def register(
 def write_registration(store: Store, reg: Registration) -> None:
     """Store the per-request result, new places and keywords, and the rejected requests."""
     store.insert_new("REGISTRATION", reg.requests)
-    store.insert_new(
-        "REJECTS",
+    store.insert_rejects(
         reg.rejects.select(
             "seq", "kind", F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("item_id"), "reason",
             F.lit(None).cast("string").alias("body"),
-        ),
+        )
     )
     store.insert_new("PLACE", reg.places)
     store.insert_new("QUERY", reg.keywords)

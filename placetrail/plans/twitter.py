@@ -68,7 +68,7 @@ def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") ->
     fresh = new_rows(first_tweets(envelopes), store.read("TW_TWEET").where(F.col("keyword").isNull()), ["id"])
     fresh = keep(fresh)
 
-    store.insert_new("REJECTS", rejects.unionByName(envelope_rejects(envelopes, ["tweets"])))
+    store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["tweets"])))
     authors = first_per_key(
         fresh.where(F.col("tw_user_id").isNotNull()).select(
             *ORDER, F.col("tw_user_id").alias("id"), F.col("user_name").alias("name"),

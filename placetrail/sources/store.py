@@ -13,6 +13,7 @@ The store assumes one writer at a time; concurrent jobs need their own stores.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending_rejects: list[DataFrame] | None = None
 
     # --- file-system helpers (Hadoop FileSystem, so any cluster store works) --------
 
@@ -99,6 +101,28 @@ class Store:
         fresh = rows.join(stored, on=[rows[k].eqNullSafe(stored[k]) for k in key], how="left_anti")
         return self.append(name, fresh)
 
+    def insert_rejects(self, rows: DataFrame) -> None:
+        """Record rejected input; inside ``collect_rejects()`` the write waits for the block's end."""
+        if self._pending_rejects is not None:
+            self._pending_rejects.append(rows)
+        else:
+            self.insert_new("REJECTS", rows)
+
+    @contextmanager
+    def collect_rejects(self):
+        """Write all rejects of a block of jobs as one insert when the block ends."""
+        self._pending_rejects = []
+        try:
+            yield self
+            pending = self._pending_rejects
+        finally:
+            self._pending_rejects = None
+        if pending:
+            out = pending[0]
+            for df in pending[1:]:
+                out = out.unionByName(df)
+            self.insert_new("REJECTS", out.dropDuplicates(schemas.TABLE_KEYS["REJECTS"]))
+
     def create_if_absent(self, name: str, df: DataFrame) -> bool:
         """Bulk-write a table only when it does not exist; True when it was written."""
         if self.exists(name):

@@ -179,3 +179,14 @@ def test_rerun_after_crash_between_writes_equals_clean_run(spark, tmp_path):
         a = sorted(map(tuple, clean.read(table).select(*cols).collect()), key=repr)
         b = sorted(map(tuple, crashed.read(table).select(*cols).collect()), key=repr)
         assert a == b, table
+
+
+def test_ngram_tagging_equals_broadcast_tagging(spark):
+    from placetrail.operators.tagging import tag_by_keyword
+
+    texts = spark.createDataFrame(
+        [("1", "Old Pier at dawn"), ("2", "ตลาดน้ำเก่ามาก"), ("3", "x"), ("4", None), ("5", "old pier")], "id STRING, text STRING")
+    kws = spark.createDataFrame([("Old Pier",), ("น้ำเก่า",), ("x",), ("",), ("pier",), ("at",)], "keyword STRING")
+    a = sorted(map(tuple, tag_by_keyword(texts, kws).collect()))
+    b = sorted(map(tuple, tag_by_keyword(texts, kws, broadcast_keywords=0).collect()))
+    assert a == b == [("1", "Old Pier"), ("1", "at"), ("2", "น้ำเก่า"), ("3", "x"), ("5", "pier")]
