@@ -33,6 +33,11 @@ SQL_FILES = {
     "facebook_pages": "facebook_page_rows.sql",
     "popular_hours": "popular_hour_rows.sql",
     "read_json_documents": "json_document_shapes.sql",
+    "autocomplete_keywords": "keyword_completions.sql",
+    "pick_candidate": "keyword_best_candidate.sql",
+    "first_photo_per_id": "first_photo_items.sql",
+    "unnest_items": "item_list_elements.sql",
+    "normalize_coordinates": "geolocation_texts.sql",
 }
 
 
