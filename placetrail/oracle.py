@@ -38,6 +38,9 @@ SQL_FILES = {
     "first_photo_per_id": "first_photo_items.sql",
     "unnest_items": "item_list_elements.sql",
     "normalize_coordinates": "geolocation_texts.sql",
+    "flatten_tweets": "tweet_elements.sql",
+    "twitter_users": "tweet_authors.sql",
+    "foursquare_users": "foursquare_authors.sql",
 }
 
 
