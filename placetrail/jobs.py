@@ -581,8 +581,17 @@ def load_foursquare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular hours of the hour files, stored one row per venue and day."""
     (files,) = _inputs(spark, data_dir, "loader_files")
-    return loaders.popular_hours(files)
+    return loaders.load_popular_hours(new_store(spark), files)
+
+
+def flatten_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical tweet export with every nested field as its own column (a.b as a_b)."""
+    from placetrail.operators.nesting import flatten_nested
+
+    (export,) = _inputs(spark, data_dir, "tweet_export")
+    return flatten_nested(export)
 
 
 def seed_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,13 @@ def popular_hours(files: DataFrame) -> DataFrame:
     return first_per_key(days, ["venueid", "day"], ["file_id", "tpos"]).select("venueid", "day", "start", "end")
 
 
+def load_popular_hours(store: Store, files: DataFrame) -> DataFrame:
+    """Store the popular hours of valid hour files; a (venue, day) already stored is kept."""
+    store.insert_rejects(file_rejects(files.where(F.col("kind") == "fq_hours")))
+    store.insert_new("FQ_POPULARHOUR", popular_hours(files))
+    return store.read("FQ_POPULARHOUR")
+
+
 # --- starter lists ---------------------------------------------------------------------------------
 
 

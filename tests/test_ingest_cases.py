@@ -190,3 +190,15 @@ def test_ngram_tagging_equals_broadcast_tagging(spark):
     a = sorted(map(tuple, tag_by_keyword(texts, kws).collect()))
     b = sorted(map(tuple, tag_by_keyword(texts, kws, broadcast_keywords=0).collect()))
     assert a == b == [("1", "Old Pier"), ("1", "at"), ("2", "น้ำเก่า"), ("3", "x"), ("5", "pier")]
+
+
+def test_flatten_nested(spark):
+    from placetrail.operators.nesting import flatten_nested
+
+    df = spark.createDataFrame([(1, (2, (3,)), [4])], "a INT, b STRUCT<c: INT, d: STRUCT<e: INT>>, f ARRAY<INT>")
+    out = flatten_nested(df)
+    assert out.columns == ["a", "b_c", "b_d_e", "f"]
+    assert tuple(out.first()) == (1, 2, 3, [4])
+    clash = spark.createDataFrame([(1, (2,))], "b_c INT, b STRUCT<c: INT>")
+    with pytest.raises(ValueError):
+        flatten_nested(clash)
