@@ -41,7 +41,8 @@ class BatchResult:
 def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame,
                 batch_id: str = "all") -> BatchResult:
     """Run every request kind over ``envelopes`` against the store."""
-    envelopes = keep(envelopes)
+    # One pass lays the batch out by kind; each phase then reads only its own kind's files.
+    envelopes = keep(envelopes, partition_by=["kind"])
     with store.collect_rejects():
         store.insert_rejects(envelope_rejects(envelopes.where(~F.col("kind").isin(*KNOWN_KINDS))))
         reg = register_envelopes(spark, store, envelopes, gazetteer)

@@ -8,7 +8,9 @@ by every executor, so a lost executor never takes written state with it.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -84,9 +86,40 @@ class Scratch:
             fs.delete(p, True)
 
 
-def keep(df):
-    """Write a frame once to a stage table in the shared checkpoint folder and read it back."""
+_scope = threading.local()
+
+
+@contextmanager
+def stage_scope(spark: SparkSession, purpose: str = "step"):
+    """Stage tables written by ``keep`` inside the block go to one folder that is removed
+    when the block ends, so a long-running stream does not pile up stage folders. Frames
+    read from those stages must not be used after the block."""
+    scratch = Scratch(spark, purpose)
+    outer = getattr(_scope, "scratch", None)
+    _scope.scratch = scratch
+    try:
+        yield scratch
+    finally:
+        _scope.scratch = outer
+        scratch.close()
+
+
+def keep(df, partition_by: list[str] | None = None):
+    """Write a frame once to a stage table in the shared checkpoint folder and read it back.
+
+    Inside ``stage_scope`` the stage goes to the scope's folder; otherwise to a fresh
+    folder of its own. ``partition_by`` lays the stage out in folders so later filters on
+    those columns read only the matching files.
+    """
     spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
-    df.write.mode("error").parquet(path)
+    scratch = getattr(_scope, "scratch", None)
+    if scratch is not None:
+        scratch._n += 1
+        path = f"{scratch.root}/{scratch._n:05d}"
+    else:
+        path = fresh_folder(spark, "stage")
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)

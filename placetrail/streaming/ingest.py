@@ -22,7 +22,7 @@ from placetrail.plans.batch import ingest_step
 from placetrail.plans.items import ORDER, photo_items, tip_items, tweet_items
 from placetrail.plans.registration import register_envelopes
 from placetrail.sources.store import Store
-from placetrail.session import keep
+from placetrail.session import keep, stage_scope
 
 
 def _start(stream: DataFrame, step, checkpoint_location: str, available_now: bool, query_name: str | None) -> StreamingQuery:
@@ -39,7 +39,8 @@ def start_ingest(spark: SparkSession, envelopes: DataFrame, store: Store, gazett
     """Run every request kind over a stream of envelopes, writing all stored tables each micro-batch."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        ingest_step(batch.sparkSession, store, batch, gazetteer, batch_id=f"epoch-{epoch_id}")
+        with stage_scope(batch.sparkSession, f"epoch-{epoch_id}"):
+            ingest_step(batch.sparkSession, store, batch, gazetteer, batch_id=f"epoch-{epoch_id}")
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
 
@@ -68,7 +69,7 @@ def start_insert_new(envelopes: DataFrame, store: Store, checkpoint_location: st
     """Keep the first sighting of every tweet, tip and photo id across micro-batches."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        insert_seen(store, keep(batch))
+        insert_seen(store, batch)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
 
@@ -78,7 +79,8 @@ def start_register(envelopes: DataFrame, store: Store, gazetteer: DataFrame, che
     """Register place and venue requests across micro-batches against the stored places."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        kinds = keep(batch.where(F.col("kind").isin("place", "venue")))
-        register_envelopes(batch.sparkSession, store, kinds, gazetteer)
+        with stage_scope(batch.sparkSession, f"epoch-{epoch_id}"):
+            kinds = keep(batch.where(F.col("kind").isin("place", "venue")))
+            register_envelopes(batch.sparkSession, store, kinds, gazetteer)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
