@@ -79,14 +79,9 @@ class Registration:
     rejects: DataFrame  # seq, kind, reason
 
 
-def prepare(requests: DataFrame, gazetteer: DataFrame, country: str = "TH") -> tuple[DataFrame, DataFrame]:
-    """Split requests into accepted ones, with proposed point and probes, and rejects."""
-    blank = is_blank(F.col("keyword"))
-    rejects_blank = requests.where(blank).select("seq", "kind", F.lit("blank keyword").alias("reason"))
-    rest = requests.where(~blank)
-    rejects_point = rest.where(F.col("has_point") & ~F.col("point_ok")).select(
-        "seq", "kind", F.lit("bad point").alias("reason")
-    )
+def prepare(requests: DataFrame, gazetteer: DataFrame, country: str = "TH") -> DataFrame:
+    """Accepted requests with their proposed point and probes."""
+    rest = requests.where(~is_blank(F.col("keyword")))
     with_point = rest.where(F.col("has_point") & F.col("point_ok")).select(
         "seq", "kind", "keyword", F.col("lat").alias("plat"), F.col("lng").alias("plng"),
         F.array(F.struct("lat", "lng")).alias("probes"),
@@ -96,11 +91,17 @@ def prepare(requests: DataFrame, gazetteer: DataFrame, country: str = "TH") -> t
     looked_up = no_point.join(cands.select("keyword", "plat", "plng", "probes"), "keyword").select(
         "seq", "kind", "keyword", "plat", "plng", "probes"
     )
-    rejects_none = no_point.join(cands.select("keyword"), "keyword", "left_anti").select(
-        "seq", "kind", F.lit("no candidate").alias("reason")
+    return with_point.unionByName(looked_up)
+
+
+def rejected(requests: DataFrame, accepted: DataFrame) -> DataFrame:
+    """(seq, kind, reason) for every request that was not accepted."""
+    reason = (
+        F.when(is_blank(F.col("keyword")), F.lit("blank keyword"))
+        .when(F.col("has_point") & ~F.col("point_ok"), F.lit("bad point"))
+        .otherwise(F.lit("no candidate"))
     )
-    accepted = with_point.unionByName(looked_up)
-    return accepted, rejects_blank.unionByName(rejects_point).unionByName(rejects_none)
+    return requests.join(accepted.select("seq"), "seq", "left_anti").select("seq", "kind", reason.alias("reason"))
 
 
 def register(
@@ -113,8 +114,8 @@ def register(
     max_rounds: int = 1000,
 ) -> Registration:
     """Resolve requests to places in seq order, after any places and keywords already stored."""
-    accepted, rejects = prepare(requests, gazetteer, country)
-    accepted = keep(accepted)
+    accepted = keep(prepare(requests, gazetteer, country))
+    rejects = rejected(requests, accepted)
     if existing_places is None:
         existing_places = spark.createDataFrame([], "place_seq BIGINT, id STRING, name STRING, lat DOUBLE, lng DOUBLE")
     if existing_keywords is None:
@@ -123,7 +124,7 @@ def register(
         spark, accepted.select("seq", "plat", "plng", "probes"),
         existing_places.select("place_seq", "lat", "lng"), max_rounds=max_rounds,
     )
-    placed = accepted.join(elected, "seq")
+    placed = keep(accepted.join(elected, "seq"))
 
     new_places = placed.where("founder").select(
         F.col("seq").alias("place_seq"),
@@ -140,10 +141,10 @@ def register(
     first = placed.groupBy("keyword").agg(F.min(F.struct("seq", "place_seq")).alias("_f")).select(
         "keyword", F.col("_f.seq").alias("first_seq"), F.col("_f.place_seq").alias("first_place")
     )
-    kept = first.join(known, "keyword", "left").select(
+    kept = keep(first.join(known, "keyword", "left").select(
         "keyword", "first_seq", F.coalesce("known_place", "first_place").alias("keyword_place_seq"),
         F.col("known_place").isNull().alias("keyword_new"),
-    )
+    ))
     new_keywords = kept.where("keyword_new").select(
         "keyword", keyword_id(F.col("keyword")).alias("id"), "first_seq",
         F.col("keyword_place_seq").alias("place_seq"), F.lit(0).cast("int").alias("frequency"),

@@ -97,6 +97,8 @@ class Store:
     def insert_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> bool:
         """Append the rows whose key is not stored yet. Rows must be unique by key already."""
         key = key or schemas.TABLE_KEYS[name]
+        if not self.exists(name):
+            return self.append(name, rows)
         stored = self.read(name).select(*key)
         fresh = rows.join(stored, on=[rows[k].eqNullSafe(stored[k]) for k in key], how="left_anti")
         return self.append(name, fresh)
