@@ -30,9 +30,6 @@ from placetrail.sources.envelopes import decoded
 from placetrail.sources.store import Store
 from placetrail.session import keep
 
-REQUEST = "seq BIGINT, kind STRING, keyword STRING, has_point BOOLEAN, point_ok BOOLEAN, lat DOUBLE, lng DOUBLE"
-
-
 def place_requests(envelopes: DataFrame) -> DataFrame:
     """Requests from decodable place envelopes; ``geolocation`` is a 'lat,lng' text."""
     env = decoded(envelopes, "place")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from placetrail import schemas
 from placetrail.functions.geo import parse_latlng
@@ -130,11 +129,6 @@ def coordinate_texts(envelopes: DataFrame, files: DataFrame) -> DataFrame:
     return raw.select("raw", p.getField("ok").alias("ok"), p.getField("lat").alias("lat"), p.getField("lng").alias("lng"))
 
 
-def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """Number the rows of a small, already limited frame."""
-    return df.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
-
-
 def unresolved_activity(store: Store) -> DataFrame:
     """Stored activity (source, source_id, seq, venueid) whose venue gives it no place, with why:
     'unknown venue', 'venue registered later' or 'venue without place'."""
