@@ -29,7 +29,20 @@ def keys_present(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return keys.join(hits, key, "left").select(key, F.coalesce("present", F.lit(False)).alias("present"))
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of the batch whose key is not in the stored table."""
+# Batches with up to this many distinct keys are broadcast to the scan of the stored keys.
+BROADCAST_KEYS = 1_000_000
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows of the batch whose key is not in the stored table.
+
+    A left-anti join cannot broadcast its left side, so a plain anti join would shuffle the
+    whole stored key column for every batch. When the batch's keys are few (checked by
+    counting them), they are broadcast instead: the stored keys are narrowed to those in
+    the batch by a broadcast semi join, and the batch is anti-joined with that small set.
+    """
+    keys = batch.select(*key).distinct()
     s = stored.select(*key)
+    if keys.count() <= broadcast_keys:
+        s = s.join(F.broadcast(keys), on=[s[k].eqNullSafe(keys[k]) for k in key], how="left_semi")
     return batch.join(s, on=[batch[k].eqNullSafe(s[k]) for k in key], how="left_anti")

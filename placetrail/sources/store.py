@@ -99,9 +99,9 @@ class Store:
         key = key or schemas.TABLE_KEYS[name]
         if not self.exists(name):
             return self.append(name, rows)
-        stored = self.read(name).select(*key)
-        fresh = rows.join(stored, on=[rows[k].eqNullSafe(stored[k]) for k in key], how="left_anti")
-        return self.append(name, fresh)
+        from placetrail.operators.dedup import new_rows
+
+        return self.append(name, new_rows(rows, self.read(name), key))
 
     def insert_rejects(self, rows: DataFrame) -> None:
         """Record rejected input; inside ``collect_rejects()`` the write waits for the block's end."""
