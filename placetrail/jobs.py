@@ -37,8 +37,10 @@ def new_store(spark: SparkSession) -> Store:
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every envelope with whether it decodes, why not, and how many records it yields."""
+    """Every envelope with whether it decodes, why not, and how many records it yields; the
+    undecodable ones are stored in the rejects table with their body and reason."""
     (env,) = _inputs(spark, data_dir, "envelopes")
+    new_store(spark).insert_rejects(env_source.envelope_rejects(env))
     return env_source.decode_payloads(env)
 
 
@@ -546,7 +548,10 @@ def create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loader file with whether it is one valid JSON value, its key count and list length;
+    malformed files are stored in the rejects table."""
     (files,) = _inputs(spark, data_dir, "loader_files")
+    new_store(spark).insert_rejects(file_source.file_rejects(files))
     return file_source.read_json_documents(files)
 
 

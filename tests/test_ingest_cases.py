@@ -1,4 +1,7 @@
-"""Ingestion rules on small made-up inputs: dedup, replay, resolution, times and stores."""
+"""Ingestion rules on small made-up inputs: dedup, replay, resolution, times and stores.
+
+All ids, names, texts and points here are made up for the tests.
+"""
 
 import datetime as dt
 import json

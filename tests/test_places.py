@@ -1,4 +1,7 @@
-"""Radius joins and place founding on small made-up inputs."""
+"""Radius joins and place founding on small made-up inputs.
+
+All ids, names, texts and points here are made up for the tests.
+"""
 
 import math
 import random
