@@ -30,6 +30,7 @@ def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def new_store(spark: SparkSession) -> Store:
+    """An empty store in a fresh folder under the session's shared checkpoint folder."""
     return Store(spark, fresh_folder(spark, "store"))
 
 
@@ -45,47 +46,56 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of the tweet, tip and photo item lists, with parent id and positions."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return items.unnest_items(env)
 
 
 def flatten_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tweet element as a typed row (time, text, hashtags, point, favourites, author, keyword id)."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return twitter.flatten_tweets(env)
 
 
 def twitter_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tweet author per user id, from the first tweet element that names it."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return twitter.twitter_users(env)
 
 
 def flatten_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every venue body as a row with its own point and first category id."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     v = items.venue_rows(env)
     return v.select("seq", "venueid", "lat", "lng", "cateid")
 
 
 def venue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One category per id, counting only each venue body's first category."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return foursquare.venue_categories(env)
 
 
 def checkin_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check-in with a venue and a head count, stamped with its arrival time."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return foursquare.checkin_snapshots(env).select("seq", "venueid", "created_at", "count")
 
 
 def flatten_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tip item as a typed row with its venue and author."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return items.tip_items(env).select("seq", "pos", "tipid", "created_at", "message", "venueid", "userid")
 
 
 def flatten_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every photo item as a typed row with its URL, venue and author."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return items.photo_items(env).select("seq", "pos", "photoid", "created_at", "photo", "venueid", "userid")
 
 
 def foursquare_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One author per user id over tip and photo items, with full name and gender."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return foursquare.foursquare_users(foursquare.all_fq_items(env))
 
@@ -98,11 +108,13 @@ def first_photo_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct provider time text with the UTC instant it denotes."""
     env, files, export = _inputs(spark, data_dir, "envelopes", "loader_files", "tweet_export")
     return reports.timestamp_texts(env, files, export)
 
 
 def normalize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct 'lat,lng' text with its parsed point, or not ok."""
     env, files = _inputs(spark, data_dir, "envelopes", "loader_files")
     return reports.coordinate_texts(env, files)
 
@@ -126,16 +138,19 @@ def register_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places founded by registering every request, with stable generated ids."""
     store = _registered(spark, data_dir)
     return store.read("PLACE").select("id", "place_seq", "name", "lat", "lng")
 
 
 def keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords registered by every request, each with the place it keeps."""
     store = _registered(spark, data_dir)
     return store.read("QUERY").select("keyword", "id", "first_seq", "place_seq", "frequency")
 
 
 def resolve_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted request with whether its keyword was new and the keyword's kept place."""
     store = _registered(spark, data_dir)
     return store.read("REGISTRATION").select("seq", "keyword", "is_new", "keyword_place_seq")
 
@@ -148,6 +163,7 @@ def first_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_place_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords and places matched in full outer fashion, showing places no keyword points to."""
     store = _registered(spark, data_dir)
     return reports.keyword_place_audit(store.read("QUERY"), store.read("PLACE"))
 
@@ -161,22 +177,26 @@ def delete_most_common_place_name(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place with the address of the nearest gazetteer entry within 100 m."""
     (gaz,) = _inputs(spark, data_dir, "gazetteer")
     store = _registered(spark, data_dir)
     return places.reverse_geocode(store.read("PLACE"), gaz)
 
 
 def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places founded by venue points alone, in arrival order, by the 100 m rule."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return places.resolve_venue_points(spark, env)
 
 
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword-only requests whose candidates lie within 100 m of an earlier place with a point."""
     env, gaz = _inputs(spark, data_dir, "envelopes", "gazetteer")
     return places.match_candidates(spark, env, gaz)
 
 
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of venues at most 100 m apart, with the distance."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     return places.venue_pairs(env)
 
@@ -186,11 +206,13 @@ def _place_keywords(env: DataFrame) -> DataFrame:
 
 
 def geocode_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place keywords paired with the gazetteer entries whose name or alias matches."""
     env, gaz = _inputs(spark, data_dir, "envelopes", "gazetteer")
     return keyword_matches(_place_keywords(env), gaz)
 
 
 def autocomplete_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completions within one country for keywords with no exact gazetteer match."""
     env, gaz = _inputs(spark, data_dir, "envelopes", "gazetteer")
     kws = _place_keywords(env)
     missing = kws.join(keyword_matches(kws, gaz).select("keyword"), "keyword", "left_anti")
@@ -198,6 +220,7 @@ def autocomplete_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One gazetteer entry per keyword: the best-ranked match, else the best completion."""
     env, gaz = _inputs(spark, data_dir, "envelopes", "gazetteer")
     kws = _place_keywords(env)
     exact = keyword_matches(kws, gaz)
@@ -220,6 +243,7 @@ def _venues(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame, DataF
 
 
 def ingest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues stored by registering every venue envelope, with category and place."""
     _, _, venues = _venues(spark, data_dir)
     return venues
 
@@ -231,22 +255,26 @@ def scan_venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored venue exported as one JSON object."""
     store, _, _ = _venues(spark, data_dir)
     return reports.list_venues(store.read("FQ_VENUE"))
 
 
 def venue_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every venue named by activity, with the keyword its stored venue points to."""
     store, env, _ = _venues(spark, data_dir)
     return reports.venue_keywords(env, store.read("FQ_VENUE"), store.read("QUERY"))
 
 
 def venue_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored venue with its place (through its keyword), the place's name and point."""
     store, _, _ = _venues(spark, data_dir)
     vp = feed.venue_places(store.read("FQ_VENUE"), store.read("QUERY"), store.read("PLACE"))
     return vp.select("venueid", "place_seq", "place_name", F.col("place_lat").alias("lat"), F.col("place_lng").alias("lng"))
 
 
 def venue_place_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored venue with the name of its place."""
     store, _, _ = _venues(spark, data_dir)
     vp = feed.venue_places(store.read("FQ_VENUE"), store.read("QUERY"), store.read("PLACE"))
     return vp.select("venueid", "place_name")
@@ -258,33 +286,39 @@ def _with_venues(spark: SparkSession, data_dir: str):
 
 
 def ingest_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted check-in stored, resolved ones fed; returns snapshots with their place."""
     store, env, vm = _with_venues(spark, data_dir)
     return foursquare.ingest_checkins(store, env, vm)
 
 
 def ingest_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tips and authors stored, resolved tips fed; returns the tips with their place."""
     store, env, vm = _with_venues(spark, data_dir)
     return foursquare.ingest_tips(store, env, vm)
 
 
 def ingest_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New photos and authors stored, resolved photos fed; returns the photos with their place."""
     store, env, vm = _with_venues(spark, data_dir)
     return foursquare.ingest_photos(store, env, vm)
 
 
 def feed_from_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of resolved check-ins, at their place's point."""
     store, env, vm = _with_venues(spark, data_dir)
     foursquare.ingest_checkins(store, env, vm)
     return store.read("FEED").where(F.col("source") == "FQ_CHECKIN").drop("place_id")
 
 
 def feed_from_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of resolved tips, at their place's point."""
     store, env, vm = _with_venues(spark, data_dir)
     foursquare.ingest_tips(store, env, vm)
     return store.read("FEED").where(F.col("source") == "FQ_TIP").drop("place_id")
 
 
 def feed_from_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of resolved photos, at their place's point."""
     store, env, vm = _with_venues(spark, data_dir)
     foursquare.ingest_photos(store, env, vm)
     return store.read("FEED").where(F.col("source") == "FQ_PHOTO").drop("place_id")
@@ -394,16 +428,19 @@ def _tweets(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tweets stored with their authors, archive lines and feed rows."""
     _, tweets = _tweets(spark, data_dir)
     return tweets
 
 
 def feed_from_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of stored tweets, with their own point and given place id."""
     store, _ = _tweets(spark, data_dir)
     return store.read("FEED").where(F.col("source") == "twitter").drop("place_seq")
 
 
 def latest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest stored tweets, ranked."""
     store, _ = _tweets(spark, data_dir)
     return twitter.latest_tweets(store.read("TW_TWEET"))
 
@@ -419,6 +456,7 @@ def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tweet archive read back under the tweet schema."""
     store, _ = _tweets(spark, data_dir)
     a = twitter.read_archive(store)
     return a.select("id_str", "created_at", "text", F.col("user.id_str").alias("user_id"))
@@ -440,10 +478,12 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity feed of a batch run over every envelope."""
     return _batch(spark, data_dir).read("FEED").select(*feed.FEED_COLUMNS)
 
 
 def place_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows per place and source, with first and last activity time."""
     return reports.place_activity_counts(_batch(spark, data_dir).read("FEED"))
 
 
@@ -483,6 +523,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sighting of every tweet, tip and photo id, kept by a stream."""
     store = new_store(spark)
     q = streaming.start_insert_new(stream_input(spark, data_dir, "envelopes"), store,
                                    f"{store.root}/_stream_checkpoint", available_now=True)
@@ -491,6 +532,7 @@ def stream_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_register_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and keyword assignments kept by a stream of registration requests."""
     (gaz,) = _inputs(spark, data_dir, "gazetteer")
     store = new_store(spark)
     q = streaming.start_register(stream_input(spark, data_dir, "envelopes"), store, gaz,
@@ -503,6 +545,7 @@ def stream_register_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_tweet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export documents with unwrapped times and a retweet's original text."""
     (export,) = _inputs(spark, data_dir, "tweet_export")
     return backfill.clean_tweet_export(export).select(
         "id_str", "created_at", "text", "favorite_count", "favorited", "user_id"
@@ -510,11 +553,13 @@ def clean_tweet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (tweet, seed keyword) whose text contains the keyword exactly."""
     export, files = _inputs(spark, data_dir, "tweet_export", "loader_files")
     return backfill.tag_export(export, backfill.seed_keywords(files))
 
 
 def count_containing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each seed keyword, how many tweets contain it."""
     export, files = _inputs(spark, data_dir, "tweet_export", "loader_files")
     return backfill.count_export(export, backfill.seed_keywords(files))
 
@@ -527,6 +572,7 @@ def _backfilled(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame, D
 
 
 def backfill_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweet table loaded once from the export: one row per (tweet, keyword) match."""
     store, _, _ = _backfilled(spark, data_dir)
     return store.read("TW_TWEET").select(
         "id", "keyword", "created_at", "text", "hashtags", "lat", "lng", "favorite_count", "tw_user_id"
@@ -534,6 +580,7 @@ def backfill_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the backfill read and wrote, one row per measure."""
     store, export, files = _backfilled(spark, data_dir)
     return backfill.load_counts(store, export, backfill.seed_keywords(files))
 
@@ -556,31 +603,37 @@ def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facebook_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Facebook page per id, linked to the keyword the caller supplied."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.facebook_pages(files)
 
 
 def facebook_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Facebook post per id, under the page the caller supplied."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.facebook_posts(files)
 
 
 def facebook_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Facebook comment per id, under the post the caller supplied."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.facebook_comments(files)
 
 
 def facebook_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Facebook comment author per id."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.facebook_users(files)
 
 
 def load_facebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page, post, comment and user tables loaded from files; returns comments with their page."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.load_facebook(new_store(spark), files)
 
 
 def load_foursquare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foursquare tables loaded from files without places or feed; returns row counts."""
     (files,) = _inputs(spark, data_dir, "loader_files")
     return loaders.load_foursquare(new_store(spark), files)
 
@@ -600,6 +653,7 @@ def flatten_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starter place and keyword lists registered before any envelope."""
     files, gaz = _inputs(spark, data_dir, "loader_files", "gazetteer")
     reg = loaders.seed_places(spark, new_store(spark), files, gaz)
     return reg.requests.select(
@@ -608,10 +662,12 @@ def seed_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """name,age lines as typed rows."""
     (people,) = _inputs(spark, data_dir, "people_lines")
     return file_source.parse_delimited(people)
 
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed people rows filtered by age range, name inequality and substring."""
     (people,) = _inputs(spark, data_dir, "people_lines")
     return reports.filter_people(file_source.parse_delimited(people))
