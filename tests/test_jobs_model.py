@@ -169,3 +169,77 @@ def test_archive_lines_are_first_copies(spark, data_dir, model):
     assert got == {k: v["seq"] for k, v in model.tweets.items()}
     back = {r["id_str"]: r["text"] for r in jobs.read_json_lines(spark, data_dir).collect()}
     assert back == {k: v["text"] for k, v in model.tweets.items()}
+
+
+def _files(data_dir):
+    out = []
+    for f in pd.read_parquet(f"{data_dir}/loader_files.parquet").sort_values("file_id").to_dict("records"):
+        try:
+            out.append((f, json.loads(f["body"])))
+        except ValueError:
+            out.append((f, None))
+    return out
+
+
+def test_seed_places_model(spark, data_dir):
+    from model import text
+
+    files = _files(data_dir)
+    items = []
+    for kind, field in (("places", "places"), ("queries", "queries")):
+        for f, b in files:
+            if f["kind"] == kind and isinstance(b, dict) and isinstance(b.get(field), list):
+                for e in b[field]:
+                    e = e if isinstance(e, dict) else {}
+                    if kind == "places":
+                        geo = e.get("geolocation")
+                        items.append((text(e.get("name")), geo, geo is not None))
+                    else:
+                        items.append((text(e.get("keyword")), None, False))
+    m = Model(pd.read_parquet(f"{data_dir}/envelopes.parquet").head(0), pd.read_parquet(f"{data_dir}/gazetteer.parquet"))
+    for no, (kw, geo, has_point) in enumerate(items, start=1):
+        m.register(no, "seed", kw, parse_latlng(geo) if isinstance(geo, str) else None, has_point)
+    want = [dict(item_no=r["seq"], keyword=r["keyword"], place_item_no=r["place_seq"], place_lat=r["place_lat"],
+                 place_lng=r["place_lng"]) for r in m.registration.values()]
+    cols = ["item_no", "keyword", "place_item_no", "place_lat", "place_lng"]
+    assert rows(jobs.seed_places(spark, data_dir), cols) == mrows(want, cols)
+
+
+def test_load_foursquare_counts(spark, data_dir):
+    from model import integer, text
+
+    files = _files(data_dir)
+    venues, cats, checkins, tips, photos, users = {}, {}, 0, set(), set(), set()
+    for f, b in files:
+        if not isinstance(b, dict):
+            continue
+        k = f["kind"]
+        if k == "fq_venue":
+            v = b.get("venue") if isinstance(b.get("venue"), dict) else {}
+            loc = v.get("location") if isinstance(v.get("location"), dict) else {}
+            lat, lng = loc.get("lat"), loc.get("lng")
+            if text(v.get("id")) is None or not (isinstance(lat, (int, float)) and isinstance(lng, (int, float))
+                                                 and valid_point(float(lat), float(lng))):
+                continue
+            venues.setdefault(text(v.get("id")), 1)
+            c = (v.get("categories") or [None])[0] if isinstance(v.get("categories"), list) else None
+            if isinstance(c, dict) and text(c.get("id")) is not None:
+                cats.setdefault(text(c.get("id")), 1)
+        elif k == "fq_checkin":
+            count = integer((b.get("hereNow") or {}).get("count")) if isinstance(b.get("hereNow"), dict) else None
+            if f["parent_id"] is not None and count is not None and count >= 0:
+                checkins += 1
+        elif k in ("fq_tips", "fq_photos"):
+            field = "tips" if k == "fq_tips" else "photos"
+            its = (b.get(field) or {}).get("items") if isinstance(b.get(field), dict) else None
+            for it in its if isinstance(its, list) else []:
+                it = it if isinstance(it, dict) else {}
+                uid = text((it.get("user") or {}).get("id")) if isinstance(it.get("user"), dict) else None
+                if uid is not None:
+                    users.add(uid)
+                if text(it.get("id")) is not None and integer(it.get("createdAt")) is not None:
+                    (tips if k == "fq_tips" else photos).add(text(it.get("id")))
+    want = {"FQ_VENUE": len(venues), "FQ_CATEGORY": len(cats), "FQ_CHECKIN": checkins, "FQ_TIP": len(tips),
+            "FQ_PHOTO": len(photos), "FQ_USER": len(users)}
+    got = {r["table_name"]: r["row_count"] for r in jobs.load_foursquare(spark, data_dir).collect()}
+    assert got == want
