@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placetrail.functions.geo import valid_point
 from placetrail.functions.ids import keyword_id, stable_id
-from placetrail.operators.dedup import first_per_key, new_rows
+from placetrail.operators.dedup import first_per_key
 from placetrail.plans import feed
 from placetrail.plans.items import ORDER, checkin_rows, photo_items, tip_items, venue_rows
 from placetrail.plans.registration import Registration
@@ -69,7 +69,7 @@ def ingest_venues(store: Store, envelopes: DataFrame, registration: Registration
         "venueid", "seq", "lat", "lng", "cateid", "category_name", "place_seq",
         F.when(F.col("reg_keyword").isNotNull(), keyword_id(F.col("reg_keyword"))).alias("query_id"),
     )
-    fresh = keep(new_rows(venues, store.read("FQ_VENUE"), ["venueid"]))
+    fresh = keep(store.unseen("FQ_VENUE", venues, ["venueid"]))
 
     cats = accepted.where(F.col("cateid").isNotNull()).select("cateid", "seq", F.col("category_name").alias("name"))
     store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["venue"])))
@@ -97,7 +97,7 @@ def ingest_checkins(store: Store, envelopes: DataFrame, venue_map: DataFrame) ->
     )
     rejects = _rejects(rows, "checkin", reason)
     snaps = rows.where(reason.isNull()).withColumn("id", stable_id("checkin", F.col("venueid"), F.col("seq")))
-    fresh = new_rows(snaps, store.read("FQ_CHECKIN"), ["id"])
+    fresh = store.unseen("FQ_CHECKIN", snaps, ["id"])
     placed = keep(feed.attach_place(fresh, venue_map))
     store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["checkin"])))
     store.insert_new("FEED", feed.feed_from_checkins(placed))
@@ -128,7 +128,7 @@ def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind
     rejects = _rejects(items, kind, reason, key)
     accepted = items.where(reason.isNull()).select(*ORDER, key, "created_at", payload, "venueid", "userid")
     firsts = first_per_key(accepted, [key], ORDER)
-    fresh = new_rows(firsts, store.read(table), [key])
+    fresh = store.unseen(table, firsts, [key])
     placed = keep(feed.attach_place(fresh, venue_map))
 
     store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, [kind])))

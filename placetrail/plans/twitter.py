@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from placetrail import schemas
-from placetrail.operators.dedup import first_per_key, new_rows
+from placetrail.operators.dedup import first_per_key
 from placetrail.plans import feed
 from placetrail.plans.items import ORDER, tweet_items
 from placetrail.sources.envelopes import envelope_rejects
@@ -65,7 +65,9 @@ def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") ->
         "seq", F.lit("tweets").alias("kind"), "pos", F.col("id").alias("item_id"),
         tweet_reject_reason().alias("reason"), F.lit(None).cast("string").alias("body"),
     )
-    fresh = new_rows(first_tweets(envelopes), store.read("TW_TWEET").where(F.col("keyword").isNull()), ["id"])
+    # Live tweets are keyed by id with no keyword; backfilled rows carry their keyword.
+    live = first_tweets(envelopes).withColumn("keyword", F.lit(None).cast("string"))
+    fresh = store.unseen("TW_TWEET", live, ["id", "keyword"])
     fresh = keep(fresh)
 
     store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["tweets"])))
@@ -80,7 +82,7 @@ def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") ->
     if not fresh.isEmpty():
         fresh.select("raw").write.mode("overwrite").text(archive_folder(store, batch_id))
     store.insert_new("FEED", feed.feed_from_tweets(fresh))
-    store.insert_new("TW_TWEET", fresh.select(*TWEET_COLUMNS, F.lit(None).cast("string").alias("keyword")))
+    store.insert_new("TW_TWEET", fresh.select(*TWEET_COLUMNS, "keyword"))
     return fresh.select(*TWEET_COLUMNS)
 
 

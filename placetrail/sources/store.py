@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from placetrail import schemas
 
 
+# Stored tables whose files total at most this many bytes have their key column
+# broadcast to the batch; larger ones are narrowed to the batch's keys first.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
+
 class Store:
     """Typed Parquet tables in folders ``<root>/<TABLE>``."""
 
@@ -64,6 +69,28 @@ class Store:
     def exists(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def size_bytes(self, name: str) -> int:
+        """Total size of the table's current files (0 when it does not exist)."""
+        p, fs = self._fs_path(self.path(name))
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+    def unseen(self, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """The rows whose key is not stored in the table yet.
+
+        A small table (by its file size) has its key column broadcast to the rows; a large
+        one is first narrowed to the rows' keys, so its key column is never shuffled.
+        """
+        from placetrail.operators.dedup import new_rows
+
+        key = key or schemas.TABLE_KEYS[name]
+        if not self.exists(name):
+            return rows
+        stored = self.read(name).select(*key)
+        if self.size_bytes(name) <= SMALL_TABLE_BYTES:
+            stored = F.broadcast(stored)
+            return rows.join(stored, on=[rows[k].eqNullSafe(stored[k]) for k in key], how="left_anti")
+        return new_rows(rows, stored, key)
+
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema; a table never written has no rows."""
         schema = schemas.table_schema(name)
@@ -96,12 +123,7 @@ class Store:
 
     def insert_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> bool:
         """Append the rows whose key is not stored yet. Rows must be unique by key already."""
-        key = key or schemas.TABLE_KEYS[name]
-        if not self.exists(name):
-            return self.append(name, rows)
-        from placetrail.operators.dedup import new_rows
-
-        return self.append(name, new_rows(rows, self.read(name), key))
+        return self.append(name, self.unseen(name, rows, key))
 
     def insert_rejects(self, rows: DataFrame) -> None:
         """Record rejected input; inside ``collect_rejects()`` the write waits for the block's end."""

@@ -205,3 +205,14 @@ def test_flatten_nested(spark):
     clash = spark.createDataFrame([(1, (2,))], "b_c INT, b STRUCT<c: INT>")
     with pytest.raises(ValueError):
         flatten_nested(clash)
+
+
+def test_unseen_narrows_large_tables_the_same_way(spark, store, monkeypatch):
+    import placetrail.sources.store as store_module
+
+    rows = spark.createDataFrame([("a", "x"), ("b", None), ("c", "z")], "userid STRING, name STRING")
+    store.append("FB_USER", spark.createDataFrame([("a", "old")], "userid STRING, name STRING"))
+    small = sorted(r["userid"] for r in store.unseen("FB_USER", rows).collect())
+    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", -1)
+    large = sorted(r["userid"] for r in store.unseen("FB_USER", rows).collect())
+    assert small == large == ["b", "c"]
