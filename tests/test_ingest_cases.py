@@ -216,3 +216,24 @@ def test_unseen_narrows_large_tables_the_same_way(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", -1)
     large = sorted(r["userid"] for r in store.unseen("FB_USER", rows).collect())
     assert small == large == ["b", "c"]
+
+
+def test_decode_reasons_in_order(spark):
+    from placetrail.sources.envelopes import decode_payloads
+
+    env = envelopes(spark, [
+        (1, "ping", None),
+        (2, "ping", {}),
+        (3, "tips", '{"venueId": "v1"'),
+        (4, "tips", {"venueId": "v1"}),
+        (5, "tips", [1, 2]),
+        (6, "tips", {"venueId": "v1", "tips": None}),
+        (7, "tweets", {"twitter": [{"tweets": [{"id_str": "1"}, {"id_str": "2"}]}, {"tweets": None}]}),
+        (8, "checkin", {"venueId": None, "hereNow": {"count": 3}, "extra": True}),
+    ])
+    got = {r["seq"]: (r["ok"], r["reason"], r["items"]) for r in decode_payloads(env).collect()}
+    assert got == {
+        1: (False, "null body", None), 2: (False, "unknown kind", None), 3: (False, "bad json", None),
+        4: (False, "missing field", None), 5: (False, "missing field", None), 6: (True, None, 0),
+        7: (True, None, 2), 8: (True, None, 1),
+    }
