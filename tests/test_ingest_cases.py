@@ -237,3 +237,10 @@ def test_decode_reasons_in_order(spark):
         4: (False, "missing field", None), 5: (False, "missing field", None), 6: (True, None, 0),
         7: (True, None, 2), 8: (True, None, 1),
     }
+
+
+def test_kth_smallest_with_a_value_filling_the_range(spark):
+    df = spark.range(0, 40_000).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(F.lit(7)).alias("v"))
+    values = sorted(r["v"] for r in df.collect())
+    for k in (1, 5_000, 20_000, 30_001, 40_000):
+        assert kth_smallest(df, "v", k, final_rows=50) == values[k - 1]
