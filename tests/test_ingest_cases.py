@@ -244,3 +244,17 @@ def test_kth_smallest_with_a_value_filling_the_range(spark):
     values = sorted(r["v"] for r in df.collect())
     for k in (1, 5_000, 20_000, 30_001, 40_000):
         assert kth_smallest(df, "v", k, final_rows=50) == values[k - 1]
+
+
+def test_top_k_ties_and_binary_order(spark):
+    from placetrail.plans.reports import first_rows
+
+    t = dt.datetime(2024, 1, 1)
+    tw = spark.createDataFrame(
+        [("b", t, "x"), ("a", t, "y"), ("c", t - dt.timedelta(hours=1), "z"), ("d", None, "w")],
+        "id STRING, created_at TIMESTAMP, text STRING",
+    )
+    got = [(r["rank"], r["id"]) for r in twitter.latest_tweets(tw, k=3).collect()]
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    kws = spark.createDataFrame([("ก",), ("a",), ("Z",), (" z",), ("é",)], "keyword STRING")
+    assert [r["keyword"] for r in first_rows(kws, "keyword", 4).collect()] == [" z", "Z", "a", "é"]
