@@ -46,9 +46,9 @@ def tweet_reject_reason():
     return F.when(F.col("id").isNull(), F.lit("null id")).when(F.col("created_at").isNull(), F.lit("bad time"))
 
 
-def first_tweets(envelopes: DataFrame) -> DataFrame:
-    """One row per accepted tweet id, from its first occurrence, with its raw JSON."""
-    items = tweet_items(envelopes)
+def first_tweets(items: DataFrame) -> DataFrame:
+    """One row per accepted tweet id, from its first occurrence, with its raw JSON.
+    ``items`` are the rows of ``tweet_items``."""
     accepted = items.where(tweet_reject_reason().isNull())
     cols = [*ORDER, *[c for c in TWEET_COLUMNS if c != "seq"], "user_name", "user_screen_name", "raw"]
     return first_per_key(accepted.select(*cols), ["id"], ORDER)
@@ -60,13 +60,14 @@ def archive_folder(store: Store, batch_id: str) -> str:
 
 def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") -> DataFrame:
     """Store new tweets; write their authors, archive lines and feed rows first."""
-    items = tweet_items(envelopes)
+    # Bodies are parsed once; rejects and first copies both read the staged items.
+    items = keep(tweet_items(envelopes))
     rejects = items.where(tweet_reject_reason().isNotNull()).select(
         "seq", F.lit("tweets").alias("kind"), "pos", F.col("id").alias("item_id"),
         tweet_reject_reason().alias("reason"), F.lit(None).cast("string").alias("body"),
     )
     # Live tweets are keyed by id with no keyword; backfilled rows carry their keyword.
-    live = first_tweets(envelopes).withColumn("keyword", F.lit(None).cast("string"))
+    live = first_tweets(items).withColumn("keyword", F.lit(None).cast("string"))
     fresh = store.unseen("TW_TWEET", live, ["id", "keyword"])
     fresh = keep(fresh)
 
