@@ -124,6 +124,8 @@ def _ingest_items(store: Store, envelopes: DataFrame, venue_map: DataFrame, kind
         items, key, table, source, payload = tip_items(envelopes), "tipid", "FQ_TIP", feed.feed_from_tips, "message"
     else:
         items, key, table, source, payload = photo_items(envelopes), "photoid", "FQ_PHOTO", feed.feed_from_photos, "photo"
+    # Bodies are parsed once; rejects, first copies and authors read the staged items.
+    items = keep(items)
     reason = F.when(F.col(key).isNull(), F.lit("null id")).when(F.col("created_at").isNull(), F.lit("null time"))
     rejects = _rejects(items, kind, reason, key)
     accepted = items.where(reason.isNull()).select(*ORDER, key, "created_at", payload, "venueid", "userid")
