@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least_percent: int = LE
     shingles of both; the component is the smallest id that links reach. Texts without words are
     linked with nothing. One row per input row.
     """
-    return link_sets(shingle_sets(docs, words), least_percent).withColumnRenamed("n_items", "n_shingles")
+    return link_sets(docs, lambda some: shingle_sets(some, words), least_percent).withColumnRenamed("n_items", "n_shingles")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:

@@ -15,6 +15,8 @@ into its pairs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,26 @@ from placetrail.session import keep
 
 # Share of all items that the first filter looks at; it has to exceed the share that linked sets may differ in.
 SAMPLE = 0.3
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 
-def link_sets(sets: DataFrame, least_percent: int = 80) -> DataFrame:
+def link_sets(docs: DataFrame, make_sets: Callable[[DataFrame], DataFrame], least_percent: int = 80) -> DataFrame:
     """Classes of linked sets: ``doc_id``, ``n_items`` and ``component_id``, the smallest id in the class.
 
-    ``sets`` has ``doc_id`` and ``items``, a sorted array of distinct 64-bit hashes spread evenly
-    over all values. It is evaluated more than once, so it must give the same rows each time.
+    ``make_sets`` turns rows of ``docs`` into ``doc_id`` and ``items``, a sorted array of distinct
+    64-bit hashes spread evenly over all values. It is applied to all documents once and to
+    those still in question again, so it must give a document the same set each time.
     Sets link when 100 * shared items >= ``least_percent`` * items of both together. Null and
     empty sets are linked with nothing. One row per input row; a repeated id has a row for each.
     Sets are told apart by a 64-bit hash.
     """
-    sets = sets.select("doc_id", F.coalesce("items", F.array().cast("array<bigint>")).alias("items"))
-    keyed = sets.withColumns({"node": F.xxhash64("items"), "n": F.size("items")})
-    rows = keep(keyed.select("doc_id", "node", "n"))
-    nodes = keep(rows.where("n > 0").groupBy("node", "n").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    likely = _with_company(keyed, nodes, least_percent)
-    classes = _classes(likely, least_percent)
+    def keyed(some: DataFrame) -> DataFrame:
+        items = F.coalesce("items", F.array().cast("array<bigint>"))
+        return make_sets(some).select("doc_id", items.alias("items")).withColumns({"node": F.xxhash64("items"), "n": F.size("items")})
+
+    rows = keep(keyed(docs).select("doc_id", "node", "n"))
+    nodes = keep(rows.where("n > 0").groupBy("node", "n").agg(F.min("doc_id").alias("doc_id")))
+    classes = _classes(_with_company(docs, keyed, nodes, least_percent), least_percent)
     names = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = names.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     named = names.join(first, "class").select("node", "component_id")
@@ -50,22 +54,24 @@ def link_sets(sets: DataFrame, least_percent: int = 80) -> DataFrame:
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _with_company(keyed: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
+def _with_company(docs: DataFrame, keyed: Callable[[DataFrame], DataFrame], nodes: DataFrame, least_percent: int) -> DataFrame:
     """One row (``node``, ``n``, ``items``) for each distinct set that may have a link.
 
     Of a set's n items, a linked set lacks at most (100 - limit) % of n. Sets with more sampled
     items that no other set has are left out.
     """
-    one_each = keyed.join(small_side(nodes.select("doc_id", "node"), 24), ["doc_id", "node"], "left_semi")
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        wanted = small_side(wanted.select("doc_id", "node"), 24)
+        return keyed(docs.join(wanted, "doc_id", "left_semi")).join(wanted, ["doc_id", "node"], "left_semi")
+
     highest = int(-(1 << 63) + SAMPLE * (1 << 64))
-    sampled = one_each.select("node", F.explode(F.filter("items", lambda x: x < highest)).alias("item"))
+    sampled = sets_of(nodes).select("node", F.explode(F.filter("items", lambda x: x < highest)).alias("item"))
     # An item in one set only has that set as its smallest and its largest.
     alone = sampled.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
     lonely = alone.groupBy("node").agg(F.count("*").alias("alone"))
     left_over = keep(nodes.join(lonely, "node", "left").where(
         F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - least_percent)).select("doc_id", "node"))
-    found = keyed.join(small_side(left_over, 24), ["doc_id", "node"], "left_semi")
-    return keep(found.select("node", "n", "items").dropDuplicates(["node"]))
+    return keep(sets_of(left_over).select("node", "n", "items").dropDuplicates(["node"]))
 
 
 def _classes(sets: DataFrame, least_percent: int) -> DataFrame:
@@ -120,9 +126,19 @@ def _pivots(rare: DataFrame, turn: int) -> DataFrame:
 
 
 def _qualifying(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of sets in different classes that a group's union of items lets through."""
-    groups = rare.select("item", F.col("class").alias("group")).distinct()
-    asked = keep(rare.join(groups, "item").where(F.col("class") != F.col("group")).select("node", "group").distinct())
+    """Pairs of sets in different classes that a group's union of items lets through.
+
+    The sets of the smaller class ask the larger one, so a lone set beside a large group is one
+    question and not one for each member.
+    """
+    sizes = keep(sets.groupBy("class").agg(F.count("*").alias("members")))
+    rare = keep(rare.join(small_side(sizes, 24), "class"))
+    groups = rare.groupBy("item", "class", "members").agg(F.min("n").alias("least"), F.max("n").alias("most")) \
+        .withColumnsRenamed({"class": "group", "members": "others"})
+    asked = keep(rare.join(groups, "item").where(
+        (F.struct("members", "class") < F.struct("others", "group"))
+        & (100 * F.col("n") >= least_percent * F.col("least")) & (100 * F.col("most") >= least_percent * F.col("n")))
+        .select("node", "group").distinct())
     wanted = asked.select(F.col("group").alias("class")).distinct()
     union = sets.join(wanted, "class", "left_semi").select(F.col("class").alias("group"), F.explode("items").alias("item")).distinct()
     queries = asked.join(sets.select("node", "n", "items"), "node").select("node", "n", "group", F.explode("items").alias("item"))

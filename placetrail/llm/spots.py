@@ -75,5 +75,8 @@ def similar_documents(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     Sets are compared only with those of a length that can reach the likeness. Empty texts are
     linked with nothing.
     """
-    sets = docs.select("doc_id", F.transform(spot_signatures(F.col("text")), lambda s: s.cast("bigint")).alias("items"))
-    return link_sets(sets, least_percent).withColumnsRenamed({"n_items": "n_signatures", "component_id": "class_id"})
+    def sets(some: DataFrame) -> DataFrame:
+        spots = F.transform(spot_signatures(F.col("text")), lambda s: F.xxhash64(s))
+        return some.select("doc_id", F.array_sort(spots).alias("items"))
+
+    return link_sets(docs, sets, least_percent).withColumnsRenamed({"n_items": "n_signatures", "component_id": "class_id"})
