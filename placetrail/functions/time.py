@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # is checked here and stripped before parsing the rest.
 _TWITTER_TIME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 
+# The first and last second that a timestamp with a four-digit year can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def twitter_time(text: Column) -> Column:
     """'Mon Jan 01 08:00:00 +0000 2024' to a timestamp; null when it does not parse."""
@@ -34,5 +37,6 @@ def iso_time(text: Column) -> Column:
 
 
 def epoch_seconds(seconds: Column) -> Column:
-    """Whole epoch seconds (a number, or its decimal text) to a timestamp."""
-    return F.timestamp_seconds(seconds.try_cast("bigint"))
+    """Whole epoch seconds (a number, or its decimal text) to a timestamp; null outside the years 1 to 9999."""
+    number = seconds.try_cast("bigint")
+    return F.timestamp_seconds(F.when(number.between(FIRST_SECOND, LAST_SECOND), number))

@@ -386,11 +386,12 @@ def insert_new_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check-ins appended in seq-range batches, empty ranges included."""
+    """Check-ins appended in several batches by arrival, after one that holds none."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     store = new_store(spark)
     vm = spark.createDataFrame([], "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE")
-    for b in _tip_batches(keep(env), 6):
+    env = keep(env)
+    for b in [env.where("kind != 'checkin'"), *_tip_batches(env, 6)]:
         foursquare.ingest_checkins(store, b, vm)
     return store.read("FQ_CHECKIN").select("seq", "venueid", "count")
 
@@ -657,7 +658,8 @@ def seed_places(spark: SparkSession, data_dir: str) -> DataFrame:
     files, gaz = _inputs(spark, data_dir, "loader_files", "gazetteer")
     reg = loaders.seed_places(spark, new_store(spark), files, gaz)
     return reg.requests.select(
-        F.col("seq").alias("item_no"), "keyword", F.col("place_seq").alias("place_item_no"), "place_lat", "place_lng"
+        (F.col("seq") + loaders.BEFORE_ENVELOPES).alias("item_no"), "keyword",
+        (F.col("place_seq") + loaders.BEFORE_ENVELOPES).alias("place_item_no"), "place_lat", "place_lng",
     )
 
 

@@ -124,7 +124,9 @@ def backfill(store: Store, export: DataFrame, files: DataFrame) -> dict[str, Dat
 
 def load_counts(store: Store, export: DataFrame, keywords: DataFrame) -> DataFrame:
     """What a backfill read and wrote: keywords, documents, tagged rows, authors, archive lines."""
-    archive = store.spark.read.text(f"{store.root}/TW_ARCHIVE/batch=backfill")
+    # No archive is written when no tweet has a keyword.
+    folder = f"{store.root}/TW_ARCHIVE/batch=backfill"
+    archive = store.spark.read.text(folder) if store.has_folder(folder) else store.spark.createDataFrame([], "value STRING")
     parts = [
         keywords.select(F.lit("keywords").alias("measure"), F.count(F.lit(1)).alias("value")),
         export.select(F.lit("documents").alias("measure"), F.count(F.lit(1)).alias("value")),

@@ -38,8 +38,7 @@ class BatchResult:
     photos: DataFrame
 
 
-def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame,
-                batch_id: str = "all") -> BatchResult:
+def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame) -> BatchResult:
     """Run every request kind over ``envelopes`` against the store."""
     # One pass lays the batch out by kind; each phase then reads only its own kind's files.
     envelopes = keep(envelopes, partition_by=["kind"])
@@ -48,7 +47,7 @@ def ingest_step(spark: SparkSession, store: Store, envelopes: DataFrame, gazette
         reg = register_envelopes(spark, store, envelopes, gazetteer)
         venues = foursquare.ingest_venues(store, envelopes, reg)
         venue_map = feed.stored_venue_places(store)
-        tweets = twitter.ingest_tweets(store, envelopes, batch_id)
+        tweets = twitter.ingest_tweets(store, envelopes)
         checkins = foursquare.ingest_checkins(store, envelopes, venue_map)
         store.insert_new("FQ_USER", foursquare.foursquare_users(foursquare.all_fq_items(envelopes)))
         tips = foursquare.ingest_tips(store, envelopes, venue_map, users=False)

@@ -9,7 +9,7 @@ activity file). Files that are not valid JSON are rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,8 @@ from placetrail.sources.store import Store
 from placetrail.session import keep
 
 FILE_ORDER = ["file_id", "pos"]
+# Seeds come before any envelope, so their order numbers lie below all arrival numbers.
+BEFORE_ENVELOPES = 1 << 40
 
 # --- Facebook ------------------------------------------------------------------------------------
 
@@ -108,6 +110,16 @@ def _fq_file_users(items: DataFrame) -> DataFrame:
     ).where(F.col("userid").isNotNull())
 
 
+def _accepted(store: Store, rows: DataFrame, kind: str, item: str, reasons: dict[str, Column]) -> DataFrame:
+    """The rows that no reason holds against; the others become rejects with the first that does."""
+    reason = F.coalesce(*[F.when(test, F.lit(name)) for name, test in reasons.items()])
+    pos = F.col("pos") if "pos" in rows.columns else F.lit(None).cast("int")
+    store.insert_rejects(rows.where(reason.isNotNull()).select(
+        F.col("file_id").alias("seq"), F.lit(kind).alias("kind"), pos.alias("pos"), F.col(item).alias("item_id"),
+        reason.alias("reason"), F.lit(None).cast("string").alias("body")))
+    return rows.where(reason.isNull())
+
+
 def load_foursquare(store: Store, files: DataFrame) -> DataFrame:
     """Write venue, category, check-in, tip, photo and user tables from files, with no
     place resolution and no feed; returns each table's stored row count."""
@@ -121,24 +133,26 @@ def load_foursquare(store: Store, files: DataFrame) -> DataFrame:
         F.col("b.venue.location.lng").alias("lng"), first_cat.getField("id").alias("cateid"),
         first_cat.getField("name").alias("category_name"),
     )
-    ok = F.col("venueid").isNotNull() & F.coalesce(valid_point(F.col("lat"), F.col("lng")), F.lit(False))
-    venues = venues.where(ok)
+    located = F.coalesce(valid_point(F.col("lat"), F.col("lng")), F.lit(False))
+    venues = _accepted(store, venues, "fq_venue", "venueid", {
+        "null venue id": F.col("venueid").isNull(), "bad location": ~located})
     cats = venues.where(F.col("cateid").isNotNull()).select("file_id", "cateid", F.col("category_name").alias("name"))
 
-    c = parsed_files(fq, "fq_checkin", schemas.CHECKIN_BODY).select(
+    c = _accepted(store, parsed_files(fq, "fq_checkin", schemas.CHECKIN_BODY).select(
         "file_id", F.col("parent_id").alias("venueid"), F.col("b.hereNow.count").alias("count")
-    ).where(F.col("venueid").isNotNull() & F.col("count").isNotNull() & (F.col("count") >= 0))
+    ), "fq_checkin", "venueid", {
+        "null venue id": F.col("venueid").isNull(), "null count": F.col("count").isNull(), "negative count": F.col("count") < 0})
 
     tips = _fq_file_items(fq, "fq_tips", schemas.TIPS_BODY, "tips")
     photos = _fq_file_items(fq, "fq_photos", schemas.PHOTOS_BODY, "photos")
-    tip_rows = tips.select(
+    tip_rows = _accepted(store, tips.select(
         *FILE_ORDER, F.col("it.id").alias("tipid"), epoch_seconds(F.col("it.createdAt")).alias("created_at"),
         F.col("it.text").alias("message"), "venueid", F.col("it.user.id").alias("userid"),
-    ).where(F.col("tipid").isNotNull() & F.col("created_at").isNotNull())
-    photo_rows = photos.select(
+    ), "fq_tips", "tipid", {"null id": F.col("tipid").isNull(), "bad time": F.col("created_at").isNull()})
+    photo_rows = _accepted(store, photos.select(
         *FILE_ORDER, F.col("it.id").alias("photoid"), epoch_seconds(F.col("it.createdAt")).alias("created_at"),
         F.concat(F.col("it.prefix"), F.col("it.suffix")).alias("photo"), "venueid", F.col("it.user.id").alias("userid"),
-    ).where(F.col("photoid").isNotNull() & F.col("created_at").isNotNull())
+    ), "fq_photos", "photoid", {"null id": F.col("photoid").isNull(), "bad time": F.col("created_at").isNull()})
     users = _fq_file_users(tips).unionByName(_fq_file_users(photos))
 
     store.insert_new("FQ_USER", first_per_key(users, ["userid"], FILE_ORDER).select("userid", "name", "gender"))
@@ -214,10 +228,11 @@ def seed_items(files: DataFrame) -> DataFrame:
 
 
 def seed_requests(files: DataFrame) -> DataFrame:
+    """Seed entries as registration requests, ordered before every envelope."""
     items = seed_items(files)
     p = parse_latlng(F.col("geolocation"))
     return items.select(
-        F.col("item_no").alias("seq"),
+        (F.col("item_no") - BEFORE_ENVELOPES).alias("seq"),
         F.when(F.col("is_place"), F.lit("seed_place")).otherwise(F.lit("seed_keyword")).alias("kind"),
         "keyword",
         F.col("geolocation").isNotNull().alias("has_point"),

@@ -26,7 +26,7 @@ from placetrail.functions.ids import keyword_id, place_id
 from placetrail.functions.text import is_blank
 from placetrail.operators.election import elect_founders
 from placetrail.operators.gazetteer import keyword_candidates
-from placetrail.sources.envelopes import decoded
+from placetrail.sources.envelopes import decoded, envelope_rejects
 from placetrail.sources.store import Store
 from placetrail.session import keep
 
@@ -160,8 +160,10 @@ def register(
 def write_registration(store: Store, reg: Registration) -> None:
     """Store the per-request result, new places and keywords, and the rejected requests."""
     store.insert_new("REGISTRATION", reg.requests)
+    # A venue with a bad location is reported once, as a venue.
+    venue_points = (F.col("kind") == "venue") & (F.col("reason") == "bad point")
     store.insert_rejects(
-        reg.rejects.select(
+        reg.rejects.where(~venue_points).select(
             "seq", "kind", F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("item_id"), "reason",
             F.lit(None).cast("string").alias("body"),
         )
@@ -178,5 +180,6 @@ def register_envelopes(spark: SparkSession, store: Store, envelopes: DataFrame,
         existing_places=store.read("PLACE"), existing_keywords=store.read("QUERY"),
     )
     reg.requests = keep(reg.requests)
+    store.insert_rejects(envelope_rejects(envelopes, ["place"]))
     write_registration(store, reg)
     return reg

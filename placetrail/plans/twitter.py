@@ -4,7 +4,7 @@ A tweet is stored once, under the first group that delivered it; later copies ch
 nothing, even with a higher favourite count. Only tweets stored by a batch yield
 authors, archive lines and feed rows, so a replay adds nothing. The raw archive keeps
 each stored tweet's full JSON object, unknown fields included, as one line in a
-folder per batch that a retry overwrites.
+folder per batch, named by the batch's own tweets, that only a retry overwrites.
 """
 
 from __future__ import annotations
@@ -54,24 +54,30 @@ def first_tweets(items: DataFrame) -> DataFrame:
     return first_per_key(accepted.select(*cols), ["id"], ORDER)
 
 
-def archive_folder(store: Store, batch_id: str) -> str:
-    return f"{store.root}/TW_ARCHIVE/batch={batch_id}"
+def archive_folder(store: Store, fresh: DataFrame) -> str | None:
+    """The archive folder of a batch's new tweets, the same for a retry and different for any
+    other batch; None without tweets."""
+    tweets = fresh.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.bit_xor(F.xxhash64("id", "seq")).alias("mark")).first()
+    if tweets["low"] is None:
+        return None
+    return f"{store.root}/TW_ARCHIVE/batch={tweets['low']}_{tweets['high']}_{tweets['mark'] & (1 << 64) - 1:016x}"
 
 
-def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") -> DataFrame:
+def ingest_tweets(store: Store, envelopes: DataFrame) -> DataFrame:
     """Store new tweets; write their authors, archive lines and feed rows first."""
     # Bodies are parsed once; rejects and first copies both read the staged items.
     items = keep(tweet_items(envelopes))
     rejects = items.where(tweet_reject_reason().isNotNull()).select(
-        "seq", F.lit("tweets").alias("kind"), "pos", F.col("id").alias("item_id"),
+        "seq", F.lit("tweets").alias("kind"), "group_pos", "pos", F.col("id").alias("item_id"),
         tweet_reject_reason().alias("reason"), F.lit(None).cast("string").alias("body"),
     )
-    # Live tweets are keyed by id with no keyword; backfilled rows carry their keyword.
+    # A tweet is stored once: one that a backfill stored under its keywords is not new.
     live = first_tweets(items).withColumn("keyword", F.lit(None).cast("string"))
-    fresh = store.unseen("TW_TWEET", live, ["id", "keyword"])
+    fresh = store.unseen("TW_TWEET", live, ["id"])
     fresh = keep(fresh)
 
-    store.insert_rejects(rejects.unionByName(envelope_rejects(envelopes, ["tweets"])))
+    store.insert_rejects(rejects)
+    store.insert_rejects(envelope_rejects(envelopes, ["tweets"]))
     authors = first_per_key(
         fresh.where(F.col("tw_user_id").isNotNull()).select(
             *ORDER, F.col("tw_user_id").alias("id"), F.col("user_name").alias("name"),
@@ -80,10 +86,11 @@ def ingest_tweets(store: Store, envelopes: DataFrame, batch_id: str = "all") ->
         ["id"], ORDER,
     ).select("id", "name", "screen_name")
     store.insert_new("TW_USER", authors)
-    if not fresh.isEmpty():
-        fresh.select("raw").write.mode("overwrite").text(archive_folder(store, batch_id))
+    folder = archive_folder(store, fresh)
+    if folder:
+        fresh.select("raw").write.mode("overwrite").text(folder)
     store.insert_new("FEED", feed.feed_from_tweets(fresh))
-    store.insert_new("TW_TWEET", fresh.select(*TWEET_COLUMNS, "keyword"))
+    store.insert_new("TW_TWEET", fresh.select(*TWEET_COLUMNS, "keyword"), ["id"])
     return fresh.select(*TWEET_COLUMNS)
 
 

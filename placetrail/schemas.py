@@ -118,7 +118,7 @@ TABLES = {
         "seq BIGINT, kind STRING, keyword STRING, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE, "
         "keyword_place_seq BIGINT, is_new BOOLEAN"
     ),
-    "REJECTS": "seq BIGINT, kind STRING, pos INT, item_id STRING, reason STRING, body STRING",
+    "REJECTS": "seq BIGINT, kind STRING, group_pos INT, pos INT, item_id STRING, reason STRING, body STRING",
     "SEEN_ITEM": "source STRING, item_id STRING, first_seq BIGINT, first_received_at TIMESTAMP",
 }
 
@@ -141,7 +141,7 @@ TABLE_KEYS = {
     "FB_COMMENT": ["commentid"],
     "FB_USER": ["userid"],
     "REGISTRATION": ["seq"],
-    "REJECTS": ["seq", "kind", "pos", "reason"],
+    "REJECTS": ["seq", "kind", "group_pos", "pos", "reason"],
     "SEEN_ITEM": ["source", "item_id"],
 }
 

@@ -122,4 +122,5 @@ def keep(df, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # Folder names carry no types, so partition columns are read back with the types they had.
+    return (spark.read.schema(df.schema) if partition_by else spark.read).parquet(path)

@@ -42,11 +42,11 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
+    def has_folder(self, path: str) -> bool:
         p, fs = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str) -> list[str]:
         base = f"{self.root}/{name}"
         p, fs = self._fs_path(base)
         if not fs.exists(p):
@@ -55,7 +55,7 @@ class Store:
         for status in fs.listStatus(p):
             file_name = status.getPath().getName()
             if file_name.startswith("_v") and file_name.endswith(".committed"):
-                found.append(int(file_name[2:-len(".committed")]))
+                found.append(file_name[:-len(".committed")])
         return sorted(found)
 
     # --- reading ---------------------------------------------------------------------
@@ -64,10 +64,11 @@ class Store:
         """The folder that holds the table's current rows."""
         versions = self._versions(name)
         base = f"{self.root}/{name}"
-        return f"{base}/_v{versions[-1]:06d}" if versions else base
+        return f"{base}/{versions[-1]}" if versions else base
 
     def exists(self, name: str) -> bool:
-        return self._exists(self.path(name))
+        """Whether the table was written; a folder left by an interrupted first write is no table."""
+        return bool(self._versions(name)) or self.has_folder(f"{self.root}/{name}/_SUCCESS")
 
     def size_bytes(self, name: str) -> int:
         """Total size of the table's current files (0 when it does not exist)."""
@@ -127,6 +128,8 @@ class Store:
 
     def insert_rejects(self, rows: DataFrame) -> None:
         """Record rejected input; inside ``collect_rejects()`` the write waits for the block's end."""
+        if "group_pos" not in rows.columns:
+            rows = rows.withColumn("group_pos", F.lit(None).cast("int"))
         if self._pending_rejects is not None:
             self._pending_rejects.append(rows)
         else:
@@ -151,22 +154,24 @@ class Store:
         """Bulk-write a table only when it does not exist; True when it was written."""
         if self.exists(name):
             return False
-        self._typed(name, df).write.mode("ignore").parquet(self.path(name))
+        self.replace(name, df)
         return True
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table. The new rows are written to a fresh version folder,
-        which becomes current only once its commit marker exists."""
+        which becomes current only once its commit marker exists. The folder's name is used
+        once, so what a failed write leaves behind never stands in the way."""
         versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
+        number = int(versions[-1][2:8]) + 1 if versions else 1
+        version = f"_v{number:06d}-{uuid.uuid4().hex[:12]}"
         base = f"{self.root}/{name}"
-        folder = f"{base}/_v{nxt:06d}"
+        folder = f"{base}/{version}"
         self._typed(name, df).write.mode("error").parquet(folder)
         marker_tmp, fs = self._fs_path(f"{base}/_tmp-{uuid.uuid4().hex}")
         fs.create(marker_tmp, False).close()
-        marker, _ = self._fs_path(f"{base}/_v{nxt:06d}.committed")
+        marker, _ = self._fs_path(f"{base}/{version}.committed")
         if not fs.rename(marker_tmp, marker):
-            raise RuntimeError(f"another writer committed version {nxt} of {name}")
+            raise RuntimeError(f"could not commit version {number} of {name}")
 
     def register_views(self) -> list[str]:
         """Expose every table under its own name to SQL in this session."""

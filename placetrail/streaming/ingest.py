@@ -40,7 +40,7 @@ def start_ingest(spark: SparkSession, envelopes: DataFrame, store: Store, gazett
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         with stage_scope(batch.sparkSession, f"epoch-{epoch_id}"):
-            ingest_step(batch.sparkSession, store, batch, gazetteer, batch_id=f"epoch-{epoch_id}")
+            ingest_step(batch.sparkSession, store, batch, gazetteer)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
 
