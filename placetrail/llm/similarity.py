@@ -25,7 +25,7 @@ from placetrail.session import keep
 
 # Share of all items that the first filter looks at; it has to exceed the share that linked sets may differ in.
 SAMPLE = 0.3
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 
 
 def link_sets(docs: DataFrame, make_sets: Callable[[DataFrame], DataFrame], least_percent: int = 80) -> DataFrame:
@@ -97,19 +97,20 @@ def _classed(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
 
 
 def _rarest_items(sets: DataFrame, least_percent: int) -> DataFrame:
-    """Each set's rarest items (``item``, ``node``, ``n``): so many that linked sets share one.
+    """Each set's rarest items (``item``, ``node``, ``n``, ``central``): so many that linked sets share one.
 
     Sets sharing at least s of n items must meet within the first n - s + 1 in any common order;
     the order here is by how many sets have an item, so common passages come last. Items of one
-    set only come first and need not be kept.
+    set only come first and need not be kept. ``central`` is the mean number of sets that share
+    the set's items: among edited copies it is highest for the text they stem from.
     """
     items = sets.select("node", "n", F.explode("items").alias("item"))
     common = items.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1")
-    listed = items.join(common, "item").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("shared"))
+    listed = items.join(common, "item").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("shared"), (F.sum("sets") / F.col("n")).alias("central"))
     needed = F.ceil(F.col("n") * least_percent / 100).cast("int")
     places = F.size("shared") - needed + 1
-    return listed.where(places > 0).select("node", "n", F.explode(F.slice("shared", 1, places)).alias("one")) \
-        .select("one.item", "node", "n")
+    return listed.where(places > 0).select("node", "n", "central", F.explode(F.slice("shared", 1, places)).alias("one")) \
+        .select("one.item", "node", "n", "central")
 
 
 def _sizes_allow(a: Column, b: Column, least_percent: int) -> Column:
@@ -117,8 +118,12 @@ def _sizes_allow(a: Column, b: Column, least_percent: int) -> Column:
 
 
 def _pivots(rare: DataFrame, turn: int) -> DataFrame:
-    """One candidate pair for each set: the pivot of another class that most of its rare items name."""
-    rank = F.xxhash64(F.lit(turn), "node")
+    """One candidate pair for each set: the pivot of another class that most of its rare items name.
+
+    An item's pivot is at first its most central set, to which edited copies are closer than to
+    each other, and then any other.
+    """
+    rank = F.struct(F.xxhash64(F.lit(turn), "node")) if turn else F.struct(-F.col("central"), "node")
     pivots = rare.groupBy("item").agg(F.min_by(F.struct("node", "class", "n"), rank).alias("pivot"))
     named = rare.join(pivots, "item").where("class != pivot.class")
     counted = named.groupBy("node", F.col("pivot.node").alias("other")).agg(F.count("*").alias("shared"))
@@ -129,25 +134,27 @@ def _qualifying(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
     """Pairs of sets in different classes that a group's union of items lets through.
 
     The sets of the smaller class ask the larger one, so a lone set beside a large group is one
-    question and not one for each member.
+    question and not one for each member. A group of one set needs no union: it is opened at once.
     """
     sizes = keep(sets.groupBy("class").agg(F.count("*").alias("members")))
     rare = keep(rare.join(small_side(sizes, 24), "class"))
-    groups = rare.groupBy("item", "class", "members").agg(F.min("n").alias("least"), F.max("n").alias("most")) \
+    groups = rare.groupBy("item", "class", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only")) \
         .withColumnsRenamed({"class": "group", "members": "others"})
     asked = keep(rare.join(groups, "item").where(
         (F.struct("members", "class") < F.struct("others", "group"))
         & (100 * F.col("n") >= least_percent * F.col("least")) & (100 * F.col("most") >= least_percent * F.col("n")))
-        .select("node", "group").distinct())
+        .select("node", "group", F.when(F.col("others") == 1, F.col("only")).alias("other")).distinct())
+    single = asked.where("other is not null").select("node", "other")
+    asked = asked.where("other is null").select("node", "group")
     wanted = asked.select(F.col("group").alias("class")).distinct()
     union = sets.join(wanted, "class", "left_semi").select(F.col("class").alias("group"), F.explode("items").alias("item")).distinct()
     queries = asked.join(sets.select("node", "n", "items"), "node").select("node", "n", "group", F.explode("items").alias("item"))
     fitting = queries.join(union, ["group", "item"]).groupBy("node", "n", "group").count() \
         .where(F.col("count") * 100 >= F.col("n") * least_percent).select("node", "group")
     members = rare.select("item", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("group"))
-    return rare.join(fitting, "node").join(members, ["item", "group"]) \
-        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent)) \
-        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    opened = rare.join(fitting, "node").join(members, ["item", "group"]) \
+        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent)).select("node", "other").distinct()
+    return single.unionByName(opened)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
