@@ -7,10 +7,10 @@ into its pairs:
 1. Equal sets become one. A sample of the items (the same one in every set) shows which sets
    share enough with any other to have a link at all; most sets end here.
 2. Each set left over lists its rarest items. Linked sets have one of these in common.
-3. Sets are grouped around pivots: a set joins the pivot with which it shares most rare items
-   if the two are really linked. Groups keep the union of their sets' items.
-4. A set is compared with a group of another class only if they share a rare item and the
-   group's union holds enough of the set's items; only then are the group's members opened.
+3. Similar sets form groups around a central one. Within a group, sets are compared by what tells
+   them from the centre, so a large group of edited copies is not compared pair by pair.
+4. Groups keep the union of their sets' items. A set is compared with another group only if they
+   share a rare item and the union holds enough of the set's items; only then is the group opened.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from placetrail.session import keep
 
 # Share of all items that the first filter looks at; it has to exceed the share that linked sets may differ in.
 SAMPLE = 0.3
-PIVOT_ROUNDS = 3
 
 
 def link_sets(docs: DataFrame, make_sets: Callable[[DataFrame], DataFrame], least_percent: int = 80) -> DataFrame:
@@ -77,22 +76,19 @@ def _with_company(docs: DataFrame, keyed: Callable[[DataFrame], DataFrame], node
 def _classes(sets: DataFrame, least_percent: int) -> DataFrame:
     """``node`` and ``class`` of every set that has a link."""
     rare = keep(_rarest_items(sets, least_percent))
-    links, classes = None, None
-    for turn in range(PIVOT_ROUNDS):
-        new = keep(_linked(_pivots(_classed(rare, classes), turn), sets, least_percent))
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        classes = connected(links)
-    opened = _qualifying(_classed(rare, classes), _classed(sets, classes), least_percent)
-    new = keep(_linked(opened, sets, least_percent))
-    links = new if links is None else links.unionByName(new)
-    return connected(links)
-
-
-def _classed(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
-    if classes is None:
-        return rows.withColumn("class", F.col("node"))
+    apart = keep(_differences(keep(_homes(rare)), sets))
+    near = apart.where(~_far(least_percent) & (F.col("node") != F.col("home"))).select("node", F.col("home").alias("other"))
+    classes = connected(near)
+    inside = _linked(_pairs_inside(_classed(apart, classes), least_percent), sets, least_percent)
+    links = keep(near.unionByName(inside))
+    classes = connected(links)
+    placed = apart.select("node", "home")
+    opened = _pairs_across(_classed(rare.join(placed, "node"), classes), sets.join(placed, "node"), least_percent)
+    return connected(links.unionByName(_linked(opened, sets, least_percent)))
+
+
+def _classed(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each set's class; a set without links is its own."""
     return rows.join(small_side(classes, 24), "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 
@@ -117,43 +113,100 @@ def _sizes_allow(a: Column, b: Column, least_percent: int) -> Column:
     return (100 * a >= least_percent * b) & (100 * b >= least_percent * a)
 
 
-def _pivots(rare: DataFrame, turn: int) -> DataFrame:
-    """One candidate pair for each set: the pivot of another class that most of its rare items name.
+def _homes(rare: DataFrame) -> DataFrame:
+    """The group of each set (``node``, ``home``), named after the set in its centre.
 
-    An item's pivot is at first its most central set, to which edited copies are closer than to
-    each other, and then any other.
+    Every rare item names the most central set that has it, to which edited copies are closer
+    than to each other; a set goes where most of its items point.
     """
-    rank = F.struct(F.xxhash64(F.lit(turn), "node")) if turn else F.struct(-F.col("central"), "node")
-    pivots = rare.groupBy("item").agg(F.min_by(F.struct("node", "class", "n"), rank).alias("pivot"))
-    named = rare.join(pivots, "item").where("class != pivot.class")
-    counted = named.groupBy("node", F.col("pivot.node").alias("other")).agg(F.count("*").alias("shared"))
-    return counted.groupBy("node").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+    centres = rare.groupBy("item").agg(F.min_by("node", F.struct(-F.col("central"), "node")).alias("home"))
+    votes = rare.join(centres, "item").groupBy("node", "home").agg(F.count("*").alias("votes"))
+    return votes.groupBy("node").agg(F.max_by("home", F.struct("votes", "home")).alias("home"))
 
 
-def _qualifying(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of sets in different classes that a group's union of items lets through.
+def _differences(homes: DataFrame, sets: DataFrame) -> DataFrame:
+    """What tells each set from its group's centre.
 
-    The sets of the smaller class ask the larger one, so a lone set beside a large group is one
+    ``differing`` lists the items that only the set has and then those that only the centre has,
+    each in order. A set follows its centre into another group. It is a group of its own if it
+    shares less than half of its items with that group's centre, or if that one moved on too.
+    """
+    moved = homes.select(F.col("node").alias("home"), F.col("home").alias("next"))
+    homes = homes.join(moved, "home").select("node", F.col("next").alias("home"))
+    centres = moved.where("home = next").select("home", F.lit(True).alias("stays"))
+    homes = homes.join(centres, "home", "left").select("node", F.when(F.col("stays"), F.col("home")).otherwise(F.col("node")).alias("home"))
+    middle = sets.select(F.col("node").alias("home"), F.col("n").alias("home_n"), F.col("items").alias("middle"))
+    both = homes.join(sets.select("node", "n", "items"), "node").join(middle, "home") \
+        .withColumn("added", F.array_except("items", "middle"))
+    close = F.size("added") * 2 <= F.col("n")
+    none = F.array().cast("array<bigint>")
+    return both.select(
+        "node", "n", F.when(close, F.col("home")).otherwise(F.col("node")).alias("home"),
+        F.when(close, F.col("home_n")).otherwise(F.col("n")).alias("home_n"),
+        F.when(close, F.concat("added", F.array_except("middle", "items"))).otherwise(none).alias("differing"))
+
+
+def _excess(least_percent: int) -> Column:
+    """How far a set is from its centre: sets X and Y of one group are linked when
+    2 * (100 + limit) * (differences that both share) >= excess of X + excess of Y."""
+    return (100 + least_percent) * F.size("differing") - (100 - least_percent) * F.col("n")
+
+
+def _far(least_percent: int) -> Column:
+    """Whether a set has no link with its centre."""
+    return _excess(least_percent) > (100 - least_percent) * F.col("home_n")
+
+
+def _pairs_inside(apart: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs within groups that may be linked although their classes differ.
+
+    One of the two is far from the centre, so they can only be linked if they share much of what
+    tells them from it. As in ``_rarest_items``, they then meet in the first few differences;
+    single edits come first there, and copies edited in different ways never meet.
+    """
+    reach, step = (100 - least_percent) * F.col("home_n"), 2 * (100 + least_percent)
+    size = F.size("differing")
+    beside_far = size - F.ceil((_excess(least_percent) + reach + 1) / step).cast("int") + 1
+    beside_any = size - F.ceil((_excess(least_percent) - reach) / step).cast("int") + 1
+    listed = keep(apart.withColumns({"far": _far(least_percent), "few": beside_far})
+                  .withColumn("most", F.when(F.col("far"), beside_any).otherwise(beside_far)).where("most > 0")
+                  .select("home", "node", "class", "far", "few", F.posexplode(F.slice("differing", 1, F.col("most"))).alias("place", "item"))
+                  .withColumn("early", F.col("place") < F.col("few")).drop("few", "place"))
+    far = listed.where("far").select("home", "item", F.col("node").alias("other"), F.col("class").alias("other_class"),
+                                     F.col("early").alias("other_early"))
+    return listed.where("early").join(far, ["home", "item"]).where(
+        (F.col("class") != F.col("other_class")) & (~F.col("far") | (F.col("other_early") & (F.col("node") < F.col("other"))))) \
+        .select("node", "other").distinct()
+
+
+def _pairs_across(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of sets in different groups and classes that a group's union of items lets through.
+
+    The sets of the smaller group ask the larger one, so a lone set beside a large group is one
     question and not one for each member. A group of one set needs no union: it is opened at once.
     """
-    sizes = keep(sets.groupBy("class").agg(F.count("*").alias("members")))
-    rare = keep(rare.join(small_side(sizes, 24), "class"))
-    groups = rare.groupBy("item", "class", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only")) \
-        .withColumnsRenamed({"class": "group", "members": "others"})
+    sizes = keep(sets.groupBy("home").agg(F.count("*").alias("members")))
+    rare = keep(rare.join(small_side(sizes, 24), "home"))
+    groups = rare.groupBy("item", "home", "members").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only"),
+        F.min("class").alias("first_class"), F.max("class").alias("last_class")).withColumnsRenamed({"home": "group", "members": "others"})
     asked = keep(rare.join(groups, "item").where(
-        (F.struct("members", "class") < F.struct("others", "group"))
+        (F.struct("members", "home") < F.struct("others", "group"))
+        & ((F.col("class") != F.col("first_class")) | (F.col("class") != F.col("last_class")))
         & (100 * F.col("n") >= least_percent * F.col("least")) & (100 * F.col("most") >= least_percent * F.col("n")))
         .select("node", "group", F.when(F.col("others") == 1, F.col("only")).alias("other")).distinct())
     single = asked.where("other is not null").select("node", "other")
     asked = asked.where("other is null").select("node", "group")
-    wanted = asked.select(F.col("group").alias("class")).distinct()
-    union = sets.join(wanted, "class", "left_semi").select(F.col("class").alias("group"), F.explode("items").alias("item")).distinct()
+    wanted = asked.select(F.col("group").alias("home")).distinct()
+    union = sets.join(wanted, "home", "left_semi").select(F.col("home").alias("group"), F.explode("items").alias("item")).distinct()
     queries = asked.join(sets.select("node", "n", "items"), "node").select("node", "n", "group", F.explode("items").alias("item"))
     fitting = queries.join(union, ["group", "item"]).groupBy("node", "n", "group").count() \
         .where(F.col("count") * 100 >= F.col("n") * least_percent).select("node", "group")
-    members = rare.select("item", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("group"))
+    members = rare.select("item", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("other_class"),
+                          F.col("home").alias("group"))
     opened = rare.join(fitting, "node").join(members, ["item", "group"]) \
-        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent)).select("node", "other").distinct()
+        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent) & (F.col("class") != F.col("other_class"))) \
+        .select("node", "other").distinct()
     return single.unionByName(opened)
 
 
