@@ -64,7 +64,7 @@ def _with_company(docs: DataFrame, keyed: Callable[[DataFrame], DataFrame], node
         return keyed(docs.join(wanted, "doc_id", "left_semi")).join(wanted, ["doc_id", "node"], "left_semi")
 
     highest = int(-(1 << 63) + SAMPLE * (1 << 64))
-    sampled = sets_of(nodes).select("node", F.explode(F.filter("items", lambda x: x < highest)).alias("item"))
+    sampled = sets_of(nodes).select("node", F.explode("items").alias("item")).where(F.col("item") < highest)
     # An item in one set only has that set as its smallest and its largest.
     alone = sampled.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
     lonely = alone.groupBy("node").agg(F.count("*").alias("alone"))
@@ -78,18 +78,10 @@ def _classes(sets: DataFrame, least_percent: int) -> DataFrame:
     rare = keep(_rarest_items(sets, least_percent))
     apart = keep(_differences(keep(_homes(rare)), sets))
     near = apart.where(~_far(least_percent) & (F.col("node") != F.col("home"))).select("node", F.col("home").alias("other"))
-    classes = connected(near)
-    inside = _linked(_pairs_inside(_classed(apart, classes), least_percent), sets, least_percent)
-    links = keep(near.unionByName(inside))
-    classes = connected(links)
-    placed = apart.select("node", "home")
-    opened = _pairs_across(_classed(rare.join(placed, "node"), classes), sets.join(placed, "node"), least_percent)
-    return connected(links.unionByName(_linked(opened, sets, least_percent)))
-
-
-def _classed(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add each set's class; a set without links is its own."""
-    return rows.join(small_side(classes, 24), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    placed = small_side(apart.select("node", "home"), 24)
+    across = _pairs_across(rare.join(placed, "node"), sets.join(placed, "node"), least_percent)
+    opened = keep(_pairs_inside(apart, least_percent).unionByName(across))
+    return connected(near.unionByName(_linked(opened, sets, least_percent)))
 
 
 def _rarest_items(sets: DataFrame, least_percent: int) -> DataFrame:
@@ -117,33 +109,37 @@ def _homes(rare: DataFrame) -> DataFrame:
     """The group of each set (``node``, ``home``), named after the set in its centre.
 
     Every rare item names the most central set that has it, to which edited copies are closer
-    than to each other; a set goes where most of its items point.
+    than to each other; a set goes where most of its items point. A set follows its centre into
+    another group, and is a group of its own if that one moved on too.
     """
     centres = rare.groupBy("item").agg(F.min_by("node", F.struct(-F.col("central"), "node")).alias("home"))
     votes = rare.join(centres, "item").groupBy("node", "home").agg(F.count("*").alias("votes"))
-    return votes.groupBy("node").agg(F.max_by("home", F.struct("votes", "home")).alias("home"))
+    homes = keep(votes.groupBy("node").agg(F.max_by("home", F.struct("votes", "home")).alias("home")))
+    moved = homes.select(F.col("node").alias("home"), F.col("home").alias("next"))
+    stay = moved.where("home = next").select(F.col("home").alias("next"), F.lit(True).alias("stays"))
+    return homes.join(moved, "home").join(stay, "next", "left") \
+        .select("node", F.when(F.col("stays"), F.col("next")).otherwise(F.col("node")).alias("home"))
 
 
 def _differences(homes: DataFrame, sets: DataFrame) -> DataFrame:
     """What tells each set from its group's centre.
 
     ``differing`` lists the items that only the set has and then those that only the centre has,
-    each in order. A set follows its centre into another group. It is a group of its own if it
-    shares less than half of its items with that group's centre, or if that one moved on too.
+    each in order. A set that shares less than half of its items with the centre is a group of
+    its own. Only groups of several sets bring their items together.
     """
-    moved = homes.select(F.col("node").alias("home"), F.col("home").alias("next"))
-    homes = homes.join(moved, "home").select("node", F.col("next").alias("home"))
-    centres = moved.where("home = next").select("home", F.lit(True).alias("stays"))
-    homes = homes.join(centres, "home", "left").select("node", F.when(F.col("stays"), F.col("home")).otherwise(F.col("node")).alias("home"))
-    middle = sets.select(F.col("node").alias("home"), F.col("n").alias("home_n"), F.col("items").alias("middle"))
-    both = homes.join(sets.select("node", "n", "items"), "node").join(middle, "home") \
-        .withColumn("added", F.array_except("items", "middle"))
+    placed = sets.join(small_side(homes, 24), "node")
+    shared = small_side(homes.where("node != home").select("home").distinct(), 16)
+    middle = placed.where("node = home").join(shared, "home", "left_semi") \
+        .select("home", F.col("n").alias("home_n"), F.col("items").alias("middle"))
+    both = placed.where("node != home").join(middle, "home").withColumn("added", F.array_except("items", "middle"))
     close = F.size("added") * 2 <= F.col("n")
     none = F.array().cast("array<bigint>")
     return both.select(
         "node", "n", F.when(close, F.col("home")).otherwise(F.col("node")).alias("home"),
         F.when(close, F.col("home_n")).otherwise(F.col("n")).alias("home_n"),
-        F.when(close, F.concat("added", F.array_except("middle", "items"))).otherwise(none).alias("differing"))
+        F.when(close, F.concat("added", F.array_except("middle", "items"))).otherwise(none).alias("differing")) \
+        .unionByName(placed.where("node = home").select("node", "n", "home", F.col("n").alias("home_n"), none.alias("differing")))
 
 
 def _excess(least_percent: int) -> Column:
@@ -158,7 +154,7 @@ def _far(least_percent: int) -> Column:
 
 
 def _pairs_inside(apart: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs within groups that may be linked although their classes differ.
+    """Pairs within groups that may be linked and are not linked through the centre.
 
     One of the two is far from the centre, so they can only be linked if they share much of what
     tells them from it. As in ``_rarest_items``, they then meet in the first few differences;
@@ -168,19 +164,17 @@ def _pairs_inside(apart: DataFrame, least_percent: int) -> DataFrame:
     size = F.size("differing")
     beside_far = size - F.ceil((_excess(least_percent) + reach + 1) / step).cast("int") + 1
     beside_any = size - F.ceil((_excess(least_percent) - reach) / step).cast("int") + 1
-    listed = keep(apart.withColumns({"far": _far(least_percent), "few": beside_far})
-                  .withColumn("most", F.when(F.col("far"), beside_any).otherwise(beside_far)).where("most > 0")
-                  .select("home", "node", "class", "far", "few", F.posexplode(F.slice("differing", 1, F.col("most"))).alias("place", "item"))
-                  .withColumn("early", F.col("place") < F.col("few")).drop("few", "place"))
-    far = listed.where("far").select("home", "item", F.col("node").alias("other"), F.col("class").alias("other_class"),
-                                     F.col("early").alias("other_early"))
-    return listed.where("early").join(far, ["home", "item"]).where(
-        (F.col("class") != F.col("other_class")) & (~F.col("far") | (F.col("other_early") & (F.col("node") < F.col("other"))))) \
-        .select("node", "other").distinct()
+    listed = apart.withColumns({"far": _far(least_percent), "few": beside_far}) \
+        .withColumn("most", F.when(F.col("far"), beside_any).otherwise(beside_far)).where("most > 0") \
+        .select("home", "node", "far", "few", F.posexplode(F.slice("differing", 1, F.col("most"))).alias("place", "item")) \
+        .withColumn("early", F.col("place") < F.col("few")).drop("few", "place")
+    far = listed.where("far").select("home", "item", F.col("node").alias("other"), F.col("early").alias("other_early"))
+    return listed.where("early").join(far, ["home", "item"]) \
+        .where(~F.col("far") | (F.col("other_early") & (F.col("node") < F.col("other")))).select("node", "other").distinct()
 
 
 def _pairs_across(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of sets in different groups and classes that a group's union of items lets through.
+    """Pairs of sets in different groups that a group's union of items lets through.
 
     The sets of the smaller group ask the larger one, so a lone set beside a large group is one
     question and not one for each member. A group of one set needs no union: it is opened at once.
@@ -188,33 +182,31 @@ def _pairs_across(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataF
     sizes = keep(sets.groupBy("home").agg(F.count("*").alias("members")))
     rare = keep(rare.join(small_side(sizes, 24), "home"))
     groups = rare.groupBy("item", "home", "members").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only"),
-        F.min("class").alias("first_class"), F.max("class").alias("last_class")).withColumnsRenamed({"home": "group", "members": "others"})
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only")) \
+        .withColumnsRenamed({"home": "group", "members": "others"})
     asked = keep(rare.join(groups, "item").where(
         (F.struct("members", "home") < F.struct("others", "group"))
-        & ((F.col("class") != F.col("first_class")) | (F.col("class") != F.col("last_class")))
         & (100 * F.col("n") >= least_percent * F.col("least")) & (100 * F.col("most") >= least_percent * F.col("n")))
         .select("node", "group", F.when(F.col("others") == 1, F.col("only")).alias("other")).distinct())
     single = asked.where("other is not null").select("node", "other")
     asked = asked.where("other is null").select("node", "group")
-    wanted = asked.select(F.col("group").alias("home")).distinct()
+    wanted = small_side(asked.select(F.col("group").alias("home")).distinct(), 16)
     union = sets.join(wanted, "home", "left_semi").select(F.col("home").alias("group"), F.explode("items").alias("item")).distinct()
-    queries = asked.join(sets.select("node", "n", "items"), "node").select("node", "n", "group", F.explode("items").alias("item"))
-    fitting = queries.join(union, ["group", "item"]).groupBy("node", "n", "group").count() \
-        .where(F.col("count") * 100 >= F.col("n") * least_percent).select("node", "group")
-    members = rare.select("item", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("other_class"),
-                          F.col("home").alias("group"))
-    opened = rare.join(fitting, "node").join(members, ["item", "group"]) \
-        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent) & (F.col("class") != F.col("other_class"))) \
-        .select("node", "other").distinct()
+    queries = sets.select("node", "n", "items").join(small_side(asked, 24), "node").select("node", "n", "group", F.explode("items").alias("item"))
+    fitting = keep(queries.join(union, ["group", "item"]).groupBy("node", "n", "group").count()
+                   .where(F.col("count") * 100 >= F.col("n") * least_percent).select("node", "group"))
+    members = rare.select("item", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("home").alias("group"))
+    opened = rare.join(small_side(fitting, 24), "node").join(members, ["item", "group"]) \
+        .where(_sizes_allow(F.col("n"), F.col("other_n"), least_percent)).select("node", "other").distinct()
     return single.unionByName(opened)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """The pairs (``node``, ``other``) whose sets really reach the limit."""
-    a = sets.select("node", F.col("n").alias("n_a"), F.col("items").alias("items_a"))
-    b = sets.select(F.col("node").alias("other"), F.col("n").alias("n_b"), F.col("items").alias("items_b"))
-    both = pairs.join(a, "node").join(b, "other").where(_sizes_allow(F.col("n_a"), F.col("n_b"), least_percent))
+    asked = small_side(pairs.select("other").distinct(), 16)
+    a = sets.select("node", F.col("n").alias("n_a"), F.col("items").alias("items_a")).join(small_side(pairs, 24), "node")
+    b = sets.select(F.col("node").alias("other"), F.col("n").alias("n_b"), F.col("items").alias("items_b")).join(asked, "other", "left_semi")
+    both = a.join(b, "other").where(_sizes_allow(F.col("n_a"), F.col("n_b"), least_percent))
     shared = F.size(F.array_intersect("items_a", "items_b"))
     return both.withColumn("shared", shared) \
         .where(F.col("shared") * 100 >= least_percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("node", "other")
