@@ -2,8 +2,8 @@
 
 The export holds whole tweet documents; the same document may be repeated, and the
 same tweet may appear under another archive id. The backfill tags every tweet with
-the seed keywords its text contains (a retweet is judged by its original's full
-text), stores one row per (tweet, keyword) match, stores every author whether their
+the seed or registered keywords its text contains (a retweet is judged by its original's
+full text), stores one row per (tweet, keyword) match, stores every author whether their
 tweets matched or not, and archives one JSON line per stored row. It runs only when
 the tweet table does not exist yet, and writes no feed rows.
 """
@@ -82,10 +82,10 @@ def export_authors(export: DataFrame) -> DataFrame:
 
 
 def backfill_rows(export: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One tweet row per (tweet, keyword) match, with the document's raw JSON."""
+    """One tweet row per (tweet, keyword) match, with the keyword's ``query_id`` and the document's raw JSON."""
     docs = export_documents(export)
     texts = docs.select(F.col("id_str").alias("id"), F.coalesce(F.col("retweeted_status.text"), F.col("text")).alias("text"))
-    tags = tag_by_keyword(texts, keywords)
+    tags = tag_by_keyword(texts, keywords).join(keywords.select("keyword", "query_id"), "keyword")
     coords = F.col("coordinates.coordinates")
     rows = docs.select(
         F.col("id_str").alias("id"),
@@ -101,11 +101,21 @@ def backfill_rows(export: DataFrame, keywords: DataFrame) -> DataFrame:
     return rows.join(tags, "id")
 
 
-def backfill(store: Store, export: DataFrame, files: DataFrame) -> dict[str, DataFrame] | None:
-    """Load the export once. Returns the frames it wrote, or None when the tweet table exists."""
+def registered_keywords(store: Store) -> DataFrame:
+    """The non-empty keywords that registration has stored, each with its id as ``query_id``."""
+    return store.read("QUERY").where(F.length("keyword") > 0).select("keyword", F.col("id").alias("query_id"))
+
+
+def backfill(store: Store, export: DataFrame, files: DataFrame | None = None) -> dict[str, DataFrame] | None:
+    """Load the export once. Returns the frames it wrote, or None when the tweet table exists.
+
+    Tweets are tagged with the keywords of the starter-list ``files``; without files, with the
+    registered keywords, whose ids the stored rows keep.
+    """
     if store.exists("TW_TWEET"):
         return None
-    keywords = keep(seed_keywords(files))
+    no_id = F.lit(None).cast("string")
+    keywords = keep(registered_keywords(store) if files is None else seed_keywords(files).withColumn("query_id", no_id))
     rows = keep(backfill_rows(export, keywords))
     authors = export_authors(export)
     if not rows.isEmpty():
@@ -115,7 +125,7 @@ def backfill(store: Store, export: DataFrame, files: DataFrame) -> dict[str, Dat
         "TW_TWEET",
         rows.select(
             "id", F.lit(None).cast("bigint").alias("seq"), "keyword", "created_at", "text", "hashtags", "lat", "lng",
-            "favorite_count", "tw_user_id", F.lit(None).cast("string").alias("query_id"),
+            "favorite_count", "tw_user_id", "query_id",
             F.lit(None).cast("string").alias("place_id"),
         ),
     )

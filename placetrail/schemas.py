@@ -97,7 +97,7 @@ TABLES = {
         "source STRING, source_id STRING, created_at TIMESTAMP, place_seq BIGINT, place_id STRING, "
         "lat DOUBLE, lng DOUBLE, message STRING, number_of_checkin BIGINT"
     ),
-    # Live rows leave keyword null; backfilled rows leave seq, query_id and place_id null.
+    # Live rows leave keyword null; backfilled rows leave seq and place_id null.
     "TW_TWEET": (
         "id STRING, seq BIGINT, keyword STRING, created_at TIMESTAMP, text STRING, hashtags ARRAY<STRING>, "
         "lat DOUBLE, lng DOUBLE, favorite_count BIGINT, tw_user_id STRING, query_id STRING, place_id STRING"

@@ -122,6 +122,24 @@ def test_backfill_keeps_every_match_and_runs_once(spark, store):
     assert backfill.backfill(store, export, files) is None
 
 
+def test_backfill_by_registered_keywords_keeps_their_ids(spark, store):
+    export = spark.createDataFrame([
+        ("a1", "100", None, "Old Pier and New Pier", None, 1, False, None, None, {"id_str": "u1", "name": "U", "screen_name": "u"}, "en"),
+        ("a2", "200", None, "elsewhere", None, 1, False, None, None, {"id_str": "u1", "name": "U", "screen_name": "u"}, "en"),
+    ], schemas.TWEET_EXPORT)
+    store.insert_new("QUERY", spark.createDataFrame(
+        [("Old Pier", "k1", 1, 1, 0), ("New Pier", "k2", 2, 1, 0), ("", "k3", 3, 1, 0)],
+        "keyword STRING, id STRING, first_seq BIGINT, place_seq BIGINT, frequency INT"))
+    assert backfill.backfill(store, export) is not None
+    rows = sorted((r["id"], r["keyword"], r["query_id"]) for r in store.read("TW_TWEET").collect())
+    assert rows == [("100", "New Pier", "k2"), ("100", "Old Pier", "k1")]
+
+
+def test_backfill_without_registered_keywords_stores_no_tweet(spark, store):
+    assert backfill.backfill(store, spark.createDataFrame([], schemas.TWEET_EXPORT)) is not None
+    assert store.read("TW_TWEET").count() == 0
+
+
 def test_popular_hours_first_interval(spark):
     body = {"popular": {"timeframes": [{"days": [1, 2, 3], "open": [{"start": "0600", "end": "0800"}, {"start": "1700", "end": "1900"}]},
                                        {"days": [4], "open": []}]}}
