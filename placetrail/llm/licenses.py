@@ -2,7 +2,8 @@
 
 Words that occur once in both a passage and a license template are anchors; the longest run
 of anchors in the same order is kept, and the gaps between them are aligned the same way. The
-share of the template's words found in order is the coverage.
+share of the template's words found in order is the coverage. Short notices are known by the
+license's name where the words around it say that something is licensed that way.
 """
 
 from __future__ import annotations
@@ -21,23 +22,20 @@ from pyspark.sql import functions as F
 
 from placetrail.llm.tables import bytes_of, steps
 
-# License texts and notices to look for, by name.
+# License texts to look for, by name.
 TEMPLATES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
         "specific language governing permissions and limitations under the License."),
-    "GPL-3.0 notice": "licensed under the GNU General Public License, version 3",
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
         "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
         "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more "
         "details."),
-    "MIT notice": "licensed under the MIT License",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
@@ -54,15 +52,134 @@ TEMPLATES = {
         "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
         "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
         "distribution."),
-    "CC-BY-NC notice": "Licensed under CC BY-NC 4.0",
-    "CC-BY notice": "licensed under a Creative Commons Attribution 4.0 International License",
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any "
+        "later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+        "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License "
+        "for more details."),
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for "
+        "more details."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "
+        '"AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF '
+        "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+        "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+        "for any damages arising from the use of this software. Permission is granted to anyone to use this software for any "
+        "purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following "
+        "restrictions:"),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means."),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, '
+        "and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+        "Software is furnished to do so"),
     "Rights reserved": "All rights reserved",
 }
+# How notices write the names of licenses; a space stands for anything between two words.
+NAMES = {
+    "AGPL": "(?:gnu )?affero general public licen[sc]e|(?:gnu )?agpl",
+    "LGPL": "(?:gnu )?(?:lesser|library) general public licen[sc]e|(?:gnu )?lgpl",
+    "GPL": "(?:gnu )?general public licen[sc]e|(?:gnu )?gpl",
+    "Apache": "apache(?: software)?|asl",
+    "MPL": "mozilla public|mpl",
+    "EPL": "eclipse public|epl",
+    "EUPL": "european union public|eupl",
+    "CDDL": "common development and distribution|cddl",
+    "Artistic": "artistic licen[sc]e",
+    "BSL": "boost(?: software)?|bsl",
+    "PSF": "python software foundation|psf",
+    "MIT": "mit(?: x11)?|expat",
+    "ISC": "isc",
+    "Zlib": "zlib(?: libpng)?",
+    "Unlicense": "unlicense",
+    "WTFPL": "wtfpl|do what the fuck you want to public",
+    "BSD": "(?:[0234] clause |(?:two|three|four) clause )?bsd(?: [0234] clause| (?:two|three|four) clause)?",
+    "CC-BY-NC-SA": "(?:cc by|creative commons attribution) (?:nc sa|non ?commercial share ?alike)",
+    "CC-BY-NC-ND": "(?:cc by|creative commons attribution) (?:nc nd|non ?commercial no ?deriv(?:ative)?s(?: works)?)",
+    "CC-BY-NC": "(?:cc by|creative commons attribution) (?:nc|non ?commercial)",
+    "CC-BY-SA": "(?:cc by|creative commons attribution) (?:sa|share ?alike)",
+    "CC-BY-ND": "(?:cc by|creative commons attribution) (?:nd|no ?deriv(?:ative)?s(?: works)?)",
+    "CC-BY": "cc by|creative commons attribution",
+    "CC0": "(?:creative commons )?cc0|creative commons zero",
+}
+# Licenses whose notices are told apart by version.
+VERSIONED = {"AGPL", "LGPL", "GPL", "Apache", "MPL", "EPL", "EUPL", "CDDL", "Artistic", "BSL"}
+
+
+def _spaced(pattern: str) -> re.Pattern:
+    return re.compile(pattern.replace(" ", r"(?:[\W_]+)"))
+
+
+ANY_NAME = "(?P<name>" + "|".join(NAMES.values()) + ")"
+VERSION = r"(?:[\s,(-]*v(?:ersion|er)?\.?\s*|[\s-]*)(\d(?:\.\d+)?)"
+# What can stand right before a license's name. Each begins with plain letters, which makes the search fast.
+CONTEXTS = [_spaced(c) for c in ("under ", "subject to ", "covered by ", "governed by ", r"licen[sc]ed (?:by|with) ",
+                                 r"licen[sc]e(?: identifier)?[\x22'\s]*[:=] ")]
+# After these words with "under" the name is enough; otherwise a version or the word "license" must follow it.
+GRANTED = _spaced(
+    r"(?<![^\W_])(?:licen[sc]ed|released|distributed|redistributed|published|available|provided|offered|issued|shared|open sourced)"
+    r" (?:[^\W_]+(?:[^\w.]|_)+){0,6}?\Z")
+GRANTED_CHARS = 120
+LICENSE = _spaced(
+    r"(?:(?:the|an?|both|either|terms|conditions|provisions|of|and|or|version|free|open|source|permissive|standard|new|modified"
+    rf"|simplified|revised|original) ){{0,8}}{ANY_NAME}(?:{VERSION})?"
+    rf"(?P<said>(?: (?:international|unported|generic|universal|public|software|style))* licen[sc]es?(?:{VERSION})?)?(?![^\W_])")
+FURTHER = re.compile(r"[\s,/()]*(?:(?:and|or)\b[\s,/()]*)+|\s*/\s*")
+LICENSED = re.compile(r"licen[sc]ed(?![^\W_])")
+NAME_BEFORE = _spaced(rf"(?<![^\W_]){ANY_NAME}(?:{VERSION})? \Z")
+KNOWN = {name: _spaced(pattern) for name, pattern in NAMES.items()}
+
+
+def notices(text: str) -> Iterator[tuple[str, int, int]]:
+    """License names with their context, such as "released under the MIT License": (name, start, end)."""
+    low = text.replace("\u0130", "I").lower()  # the one letter that grows in lower case
+    for context in CONTEXTS:
+        for c in context.finditer(low):
+            m = LICENSE.match(low, c.end())
+            if not m or c.start() and low[c.start() - 1].isalnum():
+                continue
+            base = max(0, c.start() - GRANTED_CHARS)
+            granted = GRANTED.search(low[base:c.start()]) if context is CONTEXTS[0] else None
+            if not (granted or context is CONTEXTS[-1] or m["said"] or m[2]):
+                continue
+            start = base + granted.start() if granted else c.start()
+            while m:
+                yield _label(m), start, m.end()
+                more = FURTHER.match(low, m.end())
+                start = more.end() if more else 0
+                m = LICENSE.match(low, start) if more else None
+    for c in LICENSED.finditer(low):
+        base = max(0, c.start() - GRANTED_CHARS)
+        if m := NAME_BEFORE.search(low[base:c.start()]):
+            yield _label(m), base + m.start(), c.end()
+
+
+def _label(m: re.Match) -> str:
+    name = next(n for n, pattern in KNOWN.items() if pattern.fullmatch(m["name"]))
+    version = next((g for g in m.groups()[1:] if g and g[0].isdigit()), None) if name in VERSIONED else None
+    return f"{name}-{version if '.' in version else version + '.0'} notice" if version else f"{name} notice"
+
+
 WORD = re.compile(r"[^\W_]+")
 # ASCII letters in lower case, everything else in ASCII a separator; other characters as they are.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 LEAST_COVERAGE = 0.8
-# Shorter templates name their license in a word or two, so all of their words must be there.
+# Shorter templates have no word to spare, so all of their words must be there.
 NOTICE_WORDS = 20
 
 
@@ -135,7 +252,7 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_licenses(text: str, templates: tuple[Template, ...], least: float = LEAST_COVERAGE) -> list[dict]:
-    """Passages that cover a template, in order; of overlapping ones the one with most words stays."""
+    """Passages that cover a template and notices, in order; of overlapping ones the one with most words stays."""
     spots = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [text[s:e].lower() for s, e in spots]
     found = []
@@ -153,8 +270,12 @@ def find_licenses(text: str, templates: tuple[Template, ...], least: float = LEA
             pairs = matched_words(words[low:high], t.words)
             if pairs and len(pairs) >= _needed(t.words, least):
                 found.append((len(pairs), t.name, low + pairs[0][0], low + pairs[-1][0], len(pairs) / n))
+    starts = [start for start, _ in spots]
+    for name, start, end in notices(text):
+        first, last = bisect_left(starts, start), bisect_left(starts, end) - 1
+        found.append((last - first + 1, name, first, last, 1.0))
     kept: list[tuple] = []
-    for hit in sorted(found, key=lambda h: (-h[0], h[2], h[1])):
+    for hit in sorted(found, key=lambda h: (-h[0], -h[4], h[2], h[1])):
         if all(hit[3] < k[2] or hit[2] > k[3] for k in kept):
             kept.append(hit)
     return [{"license": name, "start": spots[first][0], "end": spots[last][1], "coverage": coverage}
@@ -190,7 +311,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least_
                     words = raw.translate(PLAIN).split()
                     seen = probes.intersection(words)
                     likely = tuple(t for t in known if seen & t.probes) if seen else ()
-                    found.append(find_licenses(raw.decode(), likely, least_coverage) if likely else [])
+                    text = raw.decode()
+                    found.append(find_licenses(text, likely, least_coverage) if likely or any(notices(text)) else [])
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, FOUND)], ["id", "licenses"])
 
     schema = f"id {id_type}, licenses array<struct<license:string,start:bigint,end:bigint,coverage:double>>"
