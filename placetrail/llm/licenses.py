@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetrail.llm.tables import bytes_of, steps
+from placetrail.llm.tables import steps, texts_of
 
 # License texts to look for, by name.
 TEMPLATES = {
@@ -176,8 +176,6 @@ def _label(m: re.Match) -> str:
 
 
 WORD = re.compile(r"[^\W_]+")
-# ASCII letters in lower case, everything else in ASCII a separator; other characters as they are.
-PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 LEAST_COVERAGE = 0.8
 # Shorter templates have no word to spare, so all of their words must be there.
 NOTICE_WORDS = 20
@@ -187,7 +185,7 @@ NOTICE_WORDS = 20
 class Template:
     name: str
     words: tuple[str, ...]
-    probes: frozenset[bytes]  # a text without any of these cannot reach the coverage
+    probes: frozenset[str]  # a text without any of these cannot reach the coverage
     places: dict[tuple[str, ...], list[int]]  # where the template has each run of words
 
     @classmethod
@@ -197,7 +195,7 @@ class Template:
         for w in sorted(set(words), key=lambda w: (-len(w), w)):
             if missing < 0:
                 break
-            probes.add(w.encode())
+            probes.add(w)
             missing -= words.count(w)
         places: dict[tuple[str, ...], list[int]] = {}
         for i in range(len(words) - _run(words) + 1):
@@ -307,11 +305,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least_
         for batch in batches:
             for part in steps(batch, "text"):
                 found = []
-                for raw in bytes_of(part):
-                    words = raw.translate(PLAIN).split()
-                    seen = probes.intersection(words)
+                for text in texts_of(part):
+                    seen = probes.intersection(map(str.lower, WORD.findall(text)))
                     likely = tuple(t for t in known if seen & t.probes) if seen else ()
-                    text = raw.decode()
                     found.append(find_licenses(text, likely, least_coverage) if likely or any(notices(text)) else [])
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, FOUND)], ["id", "licenses"])
 
