@@ -18,12 +18,14 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 
-# The vector: transformed statistics, each with the spread that is always allowed for.
+# The vector: transformed statistics, each with the count that it is a share or mean of. Over n
+# such units it spreads by about 1 / (2 * sqrt(n)) by chance, which is allowed for in every text.
+# Repeated words come in whole windows, so a window is their unit.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.15,
-    "sqrt(n_symbols / word_chars)": 0.07,
-    "sqrt(n_dup_lines / n_lines)": 0.20,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "ln(word_chars / n_words)": "n_words",
+    "sqrt(n_symbols / word_chars)": "word_chars",
+    "sqrt(n_dup_lines / n_lines)": "n_lines",
+    "sqrt(n_repeat_words / n_words)": f"n_words / {WINDOW}",
 }
 DIM = len(FEATURES)
 CORE = 0.75
@@ -31,10 +33,16 @@ CORE = 0.75
 CORE_SPREAD = 1.485
 FARTHEST = 23.5
 ROUNDS = 6
-# Groups with fewer texts are described together with the language's other small groups.
+# Groups with fewer texts are described together with the language's other small groups, and
+# those with the other languages' when they are still too few.
 LEAST_GROUP = 50
 # Distances are counted in bins of this many to a factor e.
 BINS = 16
+# Between the quartiles of a normal distribution, in standard deviations.
+NORMAL_QUARTILES = 1.349
+# A group's spread is known no finer than the characters of its texts tell.
+LEAST_SPREAD = "1 / (4 * word_chars)"
+COVARIANCE = [f"c{i}{j}" for i in range(DIM) for j in range(i + 1)]
 
 
 def text_statistics() -> dict[str, Column]:
@@ -81,6 +89,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     stats = keep(stats.withColumns({"n_lines": F.col("lines.n"), "base_failed": failed,
                                     "n_dup_lines": (F.col("lines.n") - F.col("lines.distinct")).cast("bigint")}).drop("lines"))
     vector = {f"x{i}": F.when(~F.col("base_failed"), F.expr(f)) for i, f in enumerate(FEATURES)}
+    vector |= {f"v{i}": F.when(~F.col("base_failed"), F.expr(f"1 / (4 * {n})")) for i, n in enumerate(FEATURES.values())}
     rows = _grouped(stats.withColumns(vector))
     far = _distance(rows.join(_estimates(rows), ["lang", "pool"], "left"))
     return far.select(
@@ -89,58 +98,63 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """Add ``pool``: the source, or "*" for a language's small sources together."""
-    sizes = rows.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= LEAST_GROUP)
-    large = small_side(keep(sizes.select("lang", "source", F.lit(True).alias("large"))), 32, ("lang", "source"))
-    return rows.join(large, ["lang", "source"], "left").withColumn("pool", F.when(F.col("large"), F.concat(F.lit("="), "source")).otherwise("*"))
+    """Add ``pool``: the source, "*" for a language's small sources together, or "**" for what is
+    still small, over all languages."""
+    sizes = keep(rows.where("not base_failed").groupBy("lang", "source").count())
+    large = small_side(sizes.where(F.col("count") >= LEAST_GROUP).select("lang", "source", F.lit(True).alias("large")), 32, ("lang", "source"))
+    rest = sizes.where(F.col("count") < LEAST_GROUP).groupBy("lang").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_GROUP)
+    rest = small_side(rest.select("lang", F.lit(True).alias("enough")), 32, ("lang",))
+    pool = F.when(F.col("large"), F.concat(F.lit("="), "source")).when(F.col("enough"), "*").otherwise("**")
+    return rows.join(large, ["lang", "source"], "left").join(rest, "lang", "left").withColumn("pool", pool) \
+        .withColumn("lang", F.when(F.col("pool") == "**", "").otherwise(F.col("lang")))
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``m0``.. and lower triangular root ``l00``.. of the covariance for each group.
+    """Centre ``m0``.. and lower half ``c00``.. of the covariance for each group.
 
-    Starts from medians and repeats concentration steps: the nearest three quarters of a group
-    (whole bins of distance, so ties stay together) give the next centre and covariance.
+    Starts from medians and quartiles and repeats concentration steps: the nearest three quarters
+    of a group (whole bins of distance, so ties stay together) give the next centre and covariance.
     """
     good = rows.where("not base_failed")
-    medians = [F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(DIM)]
-    roots = [F.lit(floor if i == j else 0.0).alias(f"l{i}{j}") for i, floor in enumerate(FEATURES.values()) for j in range(i + 1)]
-    fit = keep(good.groupBy("lang", "pool").agg(*medians).select("*", *roots))
+    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(DIM)]
+    spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / NORMAL_QUARTILES, 2) + F.col("least") if i == j else F.lit(0.0)
+              for i in range(DIM) for j in range(i + 1)]
+    fit = keep(good.groupBy("lang", "pool").agg(F.avg(F.expr(LEAST_SPREAD)).alias("least"), *quartiles).select(
+        "lang", "pool", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(DIM)], *[c.alias(n) for c, n in zip(spread, COVARIANCE)]))
     for _ in range(ROUNDS):
         near = _distance(good.join(small_side(fit, 160, ("lang", "pool")), ["lang", "pool"]))
         sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(DIM)] + \
                [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in range(DIM) for j in range(i + 1)]
         bins = near.groupBy("lang", "pool", F.floor(F.log(F.col("distance") + 1e-9) * BINS).alias("bin")) \
-            .agg(F.count("*").alias("n"), *sums)
+            .agg(F.count("*").alias("n"), F.sum(F.expr(LEAST_SPREAD)).alias("least"), *sums)
         group = Window.partitionBy("lang", "pool")
         before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
         core = bins.withColumns({"before": before, "all": F.sum("n").over(group)}).where(F.col("before") < CORE * F.col("all"))
-        fit = keep(_root(core.groupBy("lang", "pool").agg(
+        fit = keep(_moments(core.groupBy("lang", "pool").agg(
             *[F.sum(c).alias(c) for c in core.columns if c not in ("lang", "pool", "bin", "before", "all")])))
     return small_side(fit, 160, ("lang", "pool"))
 
 
-def _root(sums: DataFrame) -> DataFrame:
-    """Means and the Cholesky root of the covariance, widened by the spread always allowed for."""
-    out = sums.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(DIM)})
-    floors = list(FEATURES.values())
-    for i in range(DIM):
-        row = {}
-        for j in range(i + 1):
-            value = CORE_SPREAD * (F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
-            for k in range(j):
-                value = value - (row[f"l{i}{k}"] * (row if i == j else _columns(j))[f"l{j}{k}"])
-            row[f"l{i}{j}"] = F.sqrt(F.greatest(value, F.lit(0.0)) + floors[i] ** 2) if i == j else value / F.col(f"l{j}{j}")
-        out = out.withColumns(row)
-    return out.select("lang", "pool", *[f"m{i}" for i in range(DIM)], *[f"l{i}{j}" for i in range(DIM) for j in range(i + 1)])
-
-
-def _columns(i: int) -> dict[str, Column]:
-    return {f"l{i}{k}": F.col(f"l{i}{k}") for k in range(i + 1)}
+def _moments(sums: DataFrame) -> DataFrame:
+    """Means and covariance, widened for the number of texts: from few, it comes out too narrow."""
+    few = F.col("n") / F.greatest(F.col("n") - DIM - 1, F.lit(0.1))
+    means = {i: F.col(f"s{i}") / F.col("n") for i in range(DIM)}
+    products = {f"c{i}{j}": F.col(f"p{i}{j}") / F.col("n") - means[i] * means[j] for i in range(DIM) for j in range(i + 1)}
+    return sums.select("lang", "pool", *[m.alias(f"m{i}") for i, m in means.items()], *[
+        (CORE_SPREAD * few * (F.greatest(c, F.lit(0.0)) if n[1] == n[2] else c)
+         + (F.col("least") / F.col("n") if n[1] == n[2] else 0.0)).alias(n) for n, c in products.items()])
 
 
 def _distance(rows: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis ``distance``, by forward substitution."""
+    """Add the squared Mahalanobis ``distance``, with the text's own chance spread ``v0``.. added
+    to the group's covariance: by Cholesky root and forward substitution."""
     for i in range(DIM):
+        for j in range(i + 1):
+            value = F.col(f"c{i}{j}")
+            for k in range(j):
+                value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+            # The group's part can't be negative but for rounding, so the text's own spread is left at least.
+            rows = rows.withColumn(f"l{i}{j}", F.sqrt(F.greatest(value, F.lit(0.0)) + F.col(f"v{i}")) if i == j else value / F.col(f"l{j}{j}"))
         rest = F.col(f"x{i}") - F.col(f"m{i}")
         for j in range(i):
             rest = rest - F.col(f"l{i}{j}") * F.col(f"z{j}")
