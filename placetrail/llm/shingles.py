@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from placetrail.llm.similarity import link_sets
 from placetrail.llm.tables import LOWER_ASCII, bytes_of, steps
+from placetrail.session import keep
 
 WORDS = 5
 LEAST_PERCENT = 80
+ROW = "_row_number"
 # Odd factors that give each place in a shingle its own weight, modulo 2**64, and mix the result.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -66,9 +68,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least_percent: int = LE
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """The documents without near duplicates: of each class the one with the smallest id stays.
+    """The documents without near duplicates: of each class one row stays, with the smallest id.
 
-    Documents without words all stay, and so do all rows that repeat a kept id.
+    Null ids come last, and rows with equal ids are told apart. Rows without words all stay.
     """
-    classes = near_duplicates(docs, words, least_percent).where("component_id <=> doc_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi")
+    # Numbers are stored with the rows, as a second reading could number them differently.
+    numbered = keep(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    classes = near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"), words, least_percent) \
+        .select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
+    kept = numbered.select("doc_id", ROW).join(classes, ROW).groupBy("component_id").agg(first).select(F.col(f"first.{ROW}"))
+    return numbered.join(kept, ROW, "left_semi").select(docs.columns)

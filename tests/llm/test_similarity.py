@@ -53,6 +53,13 @@ def test_odd_rows_and_no_rows(odd, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_rows_with_null_and_equal_ids_are_told_apart(documents):
+    pairs = [(None, "no id but words of its own"), (7, "a b c d e f"), (7, "A b c d e f"), (7, "g h i j k l"), (None, "m n o p q r"), (9, "m n o p q r")]
+    kept = keep_one_of_each(documents(pairs)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "no id but words of its own"), (7, "a b c d e f"), (7, "g h i j k l"), (9, "m n o p q r")]
+
+
 def test_spots_link_edited_prose(documents):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(300)]
