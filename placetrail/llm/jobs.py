@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placetrail.llm.divergence import source_divergence
 from placetrail.llm.html_text import extract_articles
 from placetrail.llm.language_model import hold_out, score_texts
 from placetrail.llm.licenses import scan_licenses
@@ -14,6 +15,7 @@ from placetrail.llm.pieces import encode_texts
 from placetrail.llm.quality import judge_quality
 from placetrail.llm.secrets import scan_secrets, span_report
 from placetrail.llm.shingles import near_duplicates
+from placetrail.llm.simhash import simhash_duplicates
 from placetrail.llm.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,3 +59,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document states or holds."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the others of its language, and its outstanding terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_simhashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the class of those that differ from it in two bits at most."""
+    return simhash_duplicates(read_table(spark, data_dir, "documents"))
