@@ -3,7 +3,7 @@
 No pairs are formed, so a large family of copies costs as much as so many documents of their own:
 
 1. Equal fingerprints become one.
-2. A fingerprint is cut into 16 segments; the number of set bits in each gives a point in a grid.
+2. A fingerprint is cut into 32 segments; the number of set bits in each gives a point in a grid.
    The Manhattan distance of two points is never above the number of differing bits. Each
    fingerprint is entered in its own cell and in those one step away; two within two steps meet.
    Fingerprints that meet nobody are done.
@@ -28,7 +28,8 @@ from placetrail.session import keep
 
 WORDS = 3
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+# Segments of two bits: with larger ones, fingerprints that have nothing in common meet more often.
+SEGMENTS = 32
 # Shingles hashed at a time, so that a very long text needs little memory beside its own.
 BLOCK = 1 << 16
 
@@ -86,20 +87,33 @@ def simhash_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def _cells(code: Column) -> Column:
-    """The fingerprint's cell and those one step away, each as its segments' bit counts in four bits each."""
-    counts = [F.bit_count(code.bitwiseAND(F.shiftleft(F.lit(15).cast("bigint"), SEGMENT_BITS * i))).cast("bigint") for i in range(SEGMENTS)]
-    own = F.shiftleft(counts[0], 0)
-    for i in range(1, SEGMENTS):
-        own = own.bitwiseOR(F.shiftleft(counts[i], SEGMENT_BITS * i))
-    step = [F.lit(1 << SEGMENT_BITS * i).cast("bigint") for i in range(SEGMENTS)]
-    return F.array(own, *[F.when(counts[i] > 0, own - step[i]) for i in range(SEGMENTS)],
-                   *[F.when(counts[i] < SEGMENT_BITS, own + step[i]) for i in range(SEGMENTS)])
+def _cell(code: Column) -> Column:
+    """The fingerprint's cell: the bit count of each segment, in two bits each."""
+    parts = [F.shiftleft(F.bit_count(code.bitwiseAND(_segment(i, 3))).cast("bigint"), 2 * i) for i in range(SEGMENTS)]
+    cell = parts[0]
+    for part in parts[1:]:
+        cell = cell.bitwiseOR(part)
+    return cell
+
+
+def _segment(i: int, bits: int) -> Column:
+    return F.shiftleft(F.lit(bits).cast("bigint"), 2 * i)
+
+
+def _one_step(cell: Column) -> Column:
+    """The cell and those that differ from it by one in one segment."""
+    near = [cell]
+    for i in range(SEGMENTS):
+        count = cell.bitwiseAND(_segment(i, 3))
+        near.append(F.when(count != _segment(i, 2), cell.bitwiseXOR(_segment(i, 1))))  # none and one
+        near.append(F.when(count != 0, cell.bitwiseXOR(_segment(i, 3))))  # one and two
+    return F.array(*near)
 
 
 def _in_company(prints: DataFrame) -> DataFrame:
     """The fingerprints within two steps of another one in the grid."""
-    entered = prints.select("print", F.explode(_cells(F.col("print"))).alias("cell")).where("cell is not null")
+    entered = prints.select("print", _cell(F.col("print")).alias("own")) \
+        .select("print", F.explode(_one_step(F.col("own"))).alias("cell")).where("cell is not null")
     shared = keep(entered.groupBy("cell").agg(F.min("print").alias("low"), F.max("print").alias("high"))
                   .where("low != high").select("cell"))
     return keep(entered.join(small_side(shared, 8), "cell", "left_semi").select("print").distinct())
