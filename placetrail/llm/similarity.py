@@ -7,8 +7,9 @@ into its pairs:
 1. Equal sets become one. A sample of the items (the same one in every set) shows which sets
    share enough with any other to have a link at all; most sets end here.
 2. Each set left over lists its rarest items. Linked sets have one of these in common.
-3. Similar sets form groups around a central one. Within a group, sets are compared by what tells
-   them from the centre, so a large group of edited copies is not compared pair by pair.
+3. Similar sets form groups around a central one, and groups with similar centres become one. Within a
+   group, sets are compared by what tells them from the centre, so a large group of edited copies is
+   not compared pair by pair.
 4. Groups keep the union of their sets' items. A set is compared with another group only if they
    share a rare item and the union holds enough of the set's items; only then is the group opened.
 """
@@ -25,6 +26,8 @@ from placetrail.session import keep
 
 # Share of all items that the first filter looks at; it has to exceed the share that linked sets may differ in.
 SAMPLE = 0.3
+# Least similarity, in percent, of the centres of groups that are treated as one.
+ALIKE = 33
 
 
 def link_sets(docs: DataFrame, make_sets: Callable[[DataFrame], DataFrame], least_percent: int = 80) -> DataFrame:
@@ -76,10 +79,11 @@ def _with_company(docs: DataFrame, keyed: Callable[[DataFrame], DataFrame], node
 def _classes(sets: DataFrame, least_percent: int) -> DataFrame:
     """``node`` and ``class`` of every set that has a link."""
     rare = keep(_rarest_items(sets, least_percent))
-    apart = keep(_differences(keep(_homes(rare)), sets))
+    apart = keep(_differences(_merged(_homes(rare), rare, sets, least_percent), sets))
     near = apart.where(~_far(least_percent) & (F.col("node") != F.col("home"))).select("node", F.col("home").alias("other"))
     placed = small_side(apart.select("node", "home"), 24)
-    across = _pairs_across(rare.join(placed, "node"), sets.join(placed, "node"), least_percent)
+    rare, asked = _questions(rare.join(placed, "node"), apart, least_percent)
+    across = _pairs_across(rare, sets.join(placed, "node"), asked, least_percent)
     opened = keep(_pairs_inside(apart, least_percent).unionByName(across))
     return connected(near.unionByName(_linked(opened, sets, least_percent)))
 
@@ -109,16 +113,42 @@ def _homes(rare: DataFrame) -> DataFrame:
     """The group of each set (``node``, ``home``), named after the set in its centre.
 
     Every rare item names the most central set that has it, to which edited copies are closer
-    than to each other; a set goes where most of its items point. A set follows its centre into
-    another group, and is a group of its own if that one moved on too.
+    than to each other; a set goes where most of its items point, and on from there until a set
+    stays where it is. Each step leads to a more central set.
     """
     centres = rare.groupBy("item").agg(F.min_by("node", F.struct(-F.col("central"), "node")).alias("home"))
     votes = rare.join(centres, "item").groupBy("node", "home").agg(F.count("*").alias("votes"))
     homes = keep(votes.groupBy("node").agg(F.max_by("home", F.struct("votes", "home")).alias("home")))
-    moved = homes.select(F.col("node").alias("home"), F.col("home").alias("next"))
-    stay = moved.where("home = next").select(F.col("home").alias("next"), F.lit(True).alias("stays"))
-    return homes.join(moved, "home").join(stay, "next", "left") \
-        .select("node", F.when(F.col("stays"), F.col("next")).otherwise(F.col("node")).alias("home"))
+    return _followed(homes, homes.where("node != home"))
+
+
+def _merged(homes: DataFrame, rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The groups after each has joined the largest one with a similar centre.
+
+    Copies that are edited heavily have few rare items in common with their family, and begin as
+    groups of their own. In one group with it they are compared by their differences only.
+    """
+    _, asked = _questions(rare.join(small_side(homes, 16), "node"), homes, least_percent)
+    largest = asked.groupBy("home").agg(F.max_by("group", F.struct("others", "group")).alias("group"))
+    return _followed(homes, _linked(keep(largest.select(F.col("home").alias("node"), F.col("group").alias("other"))), sets, ALIKE)
+                     .withColumnRenamed("other", "home"))
+
+
+def _followed(homes: DataFrame, onward: DataFrame) -> DataFrame:
+    """``homes`` after each has moved to where its centre goes (``onward``), and on from there to the end.
+
+    Steps lead to ever larger or more central groups, so they end; each turn of the loop doubles
+    the length of all steps.
+    """
+    onward = keep(onward.select("node", "home"))
+    while True:
+        further = small_side(onward.select(F.col("node").alias("home"), F.col("home").alias("next")), 16)
+        longer = keep(onward.join(further, "home", "left").select("node", F.coalesce("next", "home").alias("home"), F.isnotnull("next").alias("moved")))
+        onward = longer.select("node", "home")
+        if longer.where("moved").isEmpty():
+            break
+    further = small_side(onward.select(F.col("node").alias("home"), F.col("home").alias("next")), 16)
+    return keep(homes.join(further, "home", "left").select("node", F.coalesce("next", "home").alias("home")))
 
 
 def _differences(homes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -173,23 +203,31 @@ def _pairs_inside(apart: DataFrame, least_percent: int) -> DataFrame:
         .where(~F.col("far") | (F.col("other_early") & (F.col("node") < F.col("other")))).select("node", "other").distinct()
 
 
-def _pairs_across(rare: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of sets in different groups that a group's union of items lets through.
+def _questions(rare: DataFrame, homes: DataFrame, least_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rare items with the size of each set's group, and the questions of sets to other groups.
 
-    The sets of the smaller group ask the larger one, so a lone set beside a large group is one
-    question and not one for each member. A group of one set needs no union: it is opened at once.
+    A set asks a group (``node``, ``home``, ``group``, its size ``others`` and ``only`` member, if it has
+    one) that has one of its rare items. The sets of the smaller group ask the larger one, so a
+    lone set beside a large group is one question and not one for each member.
     """
-    sizes = keep(sets.groupBy("home").agg(F.count("*").alias("members")))
+    sizes = keep(homes.groupBy("home").agg(F.count("*").alias("members")))
     rare = keep(rare.join(small_side(sizes, 24), "home"))
     groups = rare.groupBy("item", "home", "members").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.min("node").alias("only")) \
         .withColumnsRenamed({"home": "group", "members": "others"})
-    asked = keep(rare.join(groups, "item").where(
+    asked = rare.join(groups, "item").where(
         (F.struct("members", "home") < F.struct("others", "group"))
         & (100 * F.col("n") >= least_percent * F.col("least")) & (100 * F.col("most") >= least_percent * F.col("n")))
-        .select("node", "group", F.when(F.col("others") == 1, F.col("only")).alias("other")).distinct())
-    single = asked.where("other is not null").select("node", "other")
-    asked = asked.where("other is null").select("node", "group")
+    return rare, keep(asked.select("node", "home", "group", "others", F.when(F.col("others") == 1, F.col("only")).alias("only")).distinct())
+
+
+def _pairs_across(rare: DataFrame, sets: DataFrame, asked: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of sets in different groups that a group's union of items lets through.
+
+    A group of one set needs no union: it is opened at once.
+    """
+    single = asked.where("others = 1").select("node", F.col("only").alias("other"))
+    asked = asked.where("others > 1").select("node", "group")
     wanted = small_side(asked.select(F.col("group").alias("home")).distinct(), 16)
     union = sets.join(wanted, "home", "left_semi").select(F.col("home").alias("group"), F.explode("items").alias("item")).distinct()
     queries = sets.select("node", "n", "items").join(small_side(asked, 24), "node").select("node", "n", "group", F.explode("items").alias("item"))
