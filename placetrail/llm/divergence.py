@@ -1,7 +1,7 @@
 """How far the sources of a language differ in their vocabulary.
 
 The terms that enough documents of a language hold are found without listing all terms. Prefixes of
-a few bytes are counted first; only those in enough documents are extended to twice their length,
+a few bytes are counted first; only those in enough documents are extended to three times their length,
 until every term left is complete. Each level counts documents inside the tasks and adds up the
 counts, so a level shuffles no more than one row for each task and surviving prefix. All shares
 and distances are whole numbers and exact.
@@ -22,7 +22,8 @@ from placetrail.llm.tables import bytes_of, small_side, steps, texts_of
 from placetrail.session import keep
 
 LEAST_DOCS = 30
-FIRST_BYTES = 4
+# Shorter prefixes are nearly all frequent, so counting them would rule out little.
+FIRST_BYTES = 8
 TOP_TERMS = 50
 # Added to every count, so that a term that a source never uses keeps a share.
 PRIOR = 5
@@ -36,6 +37,8 @@ GOES_ON = b" "
 # Kept prefixes travel to the tasks as a bit table of this many places. Its size is fixed: when prefixes
 # share a place, more terms are counted than needed and the counts still decide.
 PLACES = 1 << 24
+# Spark hashes a row of columns from this seed on, each column with the hash so far.
+SEED = 42
 # Distinct terms, and bytes of them, that a task holds before it hands on its counts.
 HELD, HELD_BYTES = 400_000, 32 << 20
 
@@ -70,11 +73,11 @@ def frequent_terms(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     while True:
         level = keep(_level(docs, before, size, table).where(F.col("docs") >= least_docs))
         goes_on = F.endswith("key", F.lit(GOES_ON))
-        complete.append(level.where(~goes_on).select("lang", F.col("key").alias("term"), "place"))
-        table = _bit_table(level.where(goes_on))
+        complete.append(level.where(~goes_on).select("lang", F.col("key").alias("term")))
+        table = _bit_table(level.where(goes_on), "key")
         if table is None:
             break
-        before, size = size, 2 * size
+        before, size = size, 3 * size
     terms = complete[0]
     for more in complete[1:]:
         terms = terms.unionByName(more)
@@ -87,8 +90,8 @@ def _level(docs: DataFrame, before: int, size: int, table: bytes | None) -> Data
     Terms of up to ``before`` bytes are complete already, and of the others only those whose
     prefix of that length is in the table of kept ones can still be frequent.
     """
-    def key_of(lang: str, term: bytes) -> bytes | None:
-        if len(term) <= before or table is not None and not _holds(table, place_of(lang, term[:before] + GOES_ON)):
+    def key_of(lang: int, term: bytes) -> bytes | None:
+        if len(term) <= before or table is not None and not _holds(table, lang, term[:before] + GOES_ON):
             return None
         return term if len(term) <= size else term[:size] + GOES_ON
 
@@ -102,25 +105,25 @@ def _level(docs: DataFrame, before: int, size: int, table: bytes | None) -> Data
 
 def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``count``: how often each source uses the terms of its language."""
-    table = _bit_table(terms) or bytes(PLACES // 8)
+    table = _bit_table(terms, "term") or bytes(PLACES // 8)
 
-    def key_of(lang: str, term: bytes) -> bytes | None:
-        return term if _holds(table, place_of(lang, term)) else None
+    def key_of(lang: int, term: bytes) -> bytes | None:
+        return term if _holds(table, lang, term) else None
 
     def count(held: dict, keys: dict, row: tuple) -> None:
         held.update(map(keys.__getitem__, row[-1].translate(TERM_BYTES).split()))
         held.pop(None, None)
 
-    found = _counted(docs, ["lang", "source"], key_of, count).drop("place").withColumnRenamed("key", "term")
+    found = _counted(docs, ["lang", "source"], key_of, count).withColumnRenamed("key", "term")
     return keep(found.join(small_side(terms.select("lang", "term"), 40, ("lang", "term")), ["lang", "term"], "left_semi"))
 
 
 class _Keys(dict):
     """What each term of a language counts as; worked out once for each term while it is remembered."""
 
-    def __init__(self, lang: str, key_of: Callable[[str, bytes], bytes | None]):
+    def __init__(self, lang: str, key_of: Callable[[int, bytes], bytes | None]):
         super().__init__()
-        self.lang, self.key_of, self.size = lang, key_of, 0
+        self.lang, self.key_of, self.size = xxhash.xxh64_intdigest(lang.encode(), SEED), key_of, 0
 
     def __missing__(self, term: bytes) -> bytes | None:
         self.size += len(term)
@@ -132,7 +135,7 @@ class _Keys(dict):
 
 
 def _counted(docs: DataFrame, by: list[str], key_of: Callable, count: Callable) -> DataFrame:
-    """Counts by group and key (``by``, ``key``, its ``place`` in bit tables, ``count``), added up over all tasks."""
+    """Counts by group and key (``by``, ``key``, ``count``), added up over all tasks."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, Counter] = {}
         keys: dict[str, _Keys] = {}
@@ -152,29 +155,25 @@ def _counted(docs: DataFrame, by: list[str], key_of: Callable, count: Callable)
 
     def handed_on(held: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
         for group, own in held.items():
-            found, n = list(own), len(own)
-            places = pa.array([place_of(group[0], k) for k in found], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array([g] * n, pa.string()) for g in group], pa.array(found, pa.binary()), places, pa.array(own.values(), pa.int64())],
-                [*by, "key", "place", "count"])
+                [*[pa.array([g] * len(own), pa.string()) for g in group], pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())],
+                [*by, "key", "count"])
 
     columns = ", ".join(f"{c} string" for c in by)
-    return docs.select(*by, "text").mapInArrow(tally, f"{columns}, key binary, place int, count bigint") \
-        .groupBy(*by, "key", "place").agg(F.sum("count").alias("count"))
+    return docs.select(*by, "text").mapInArrow(tally, f"{columns}, key binary, count bigint") \
+        .groupBy(*by, "key").agg(F.sum("count").alias("count"))
 
 
-def place_of(lang: str, key: bytes) -> int:
-    """A key's place in the bit tables, from 1."""
-    return 1 + xxhash.xxh64_intdigest(key, xxhash.xxh64_intdigest(lang.encode())) % PLACES
+def _holds(table: bytes, lang: int, key: bytes) -> int:
+    """Whether the table has a key of a language, given by its hash; other keys may share the place."""
+    place = xxhash.xxh64_intdigest(key, lang) % PLACES
+    return table[place >> 3] >> (place & 7) & 1
 
 
-def _holds(table: bytes, place: int) -> int:
-    return table[place - 1 >> 3] >> (place - 1 & 7) & 1
-
-
-def _bit_table(rows: DataFrame) -> bytes | None:
-    """The bit table of the rows' places, of ``PLACES`` bits; None without rows."""
-    parts = rows.groupBy(F.bitmap_bucket_number("place").alias("part")) \
+def _bit_table(rows: DataFrame, key: str) -> bytes | None:
+    """The places of the rows' languages and keys as ``PLACES`` bits; None without rows."""
+    place = F.pmod(F.xxhash64("lang", key), F.lit(PLACES)) + 1
+    parts = rows.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
     if not parts:
         return None
