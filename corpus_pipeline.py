@@ -10,29 +10,35 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placetrail.llm.mixing import mix_sources
 from placetrail.llm.pieces import encode_texts
 from placetrail.llm.quality import judge_quality
 from placetrail.llm.secrets import redact_secrets
-from placetrail.llm.shingles import keep_one_of_each
-from placetrail.llm.tables import read_table
+from placetrail.llm.shingles import ROW, keep_one_of_each
+from placetrail.llm.tables import read_table, small_side
 from placetrail.session import keep
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that break the quality rules or lie far outside their source's statistics."""
-    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Leave out documents that break the quality rules or lie far outside their source's statistics.
+
+    Each row is judged by itself, also where ids are null or repeated. Null and empty texts go.
+    """
+    # Numbers are stored with the rows, as a second reading could number them differently.
+    numbered = keep(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    rejected = judge_quality(numbered.withColumn("doc_id", F.col(ROW))).where("not kept").select(F.col("doc_id").alias(ROW))
+    return numbered.join(small_side(keep(rejected), 8), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id; rows without words all stay."""
     return keep_one_of_each(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
+    """Replace credentials in the texts by a mark; null texts stay null."""
     return redact_secrets(docs)
 
 
@@ -42,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every text."""
+    """Piece ids of every text; one row for each document, null and empty texts without ids."""
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 

@@ -6,6 +6,9 @@ a pointer back: for unigram models the one with the highest total score, for byt
 the one that merging would leave standing beside the piece before it. A byte-pair encoding is
 the only cover of a word whose neighbouring pieces all keep apart when merged alone, so the
 result equals merging step by step.
+
+Text in scripts without spaces, and other long words, are cut first wherever no piece of the
+vocabulary could reach across; no merge can either, so the ids stay the same.
 """
 
 from __future__ import annotations
@@ -30,7 +33,14 @@ LITERAL = "\ud800"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Odd factor of the rolling hash of substrings, modulo 2**64.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-KNOWN_WORDS = 1_000_000
+# Begins a part of a word that was cut off from what stands before it.
+JOINED = "\ud801"
+# Words of more characters are cut, so many of them at a time.
+LONG, WINDOW = 40, 1 << 16
+# Bytes of words whose ids are remembered, and what each takes beside its text and ids.
+KNOWN_BYTES, WORD_BYTES = 64 << 20, 200
+# Positions of words that advance together, and bytes of text split into words at a time.
+POSITIONS, TEXT_BYTES = 200_000, 2 << 20
 PAIR_BITS = 21
 
 
@@ -55,6 +65,7 @@ class PieceModel:
         # Verdicts on pairs of pieces, each at the slot of its hash; a later pair may take the slot over.
         self.pair, self.apart = np.full(1 << PAIR_BITS, -1, np.int64), np.zeros(1 << PAIR_BITS, bool)
         self.words: dict[str, bytes] = {}
+        self.words_size = 0
         raw = [name.replace(SPACE, " ").encode() for name in self.names]
         for i in range(size):
             if lib.is_byte(i):
@@ -68,41 +79,68 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text."""
         split = [self._words(t) for t in texts]
-        new = set().union(*split).difference(self.words)
-        if len(self.words) + len(new) > KNOWN_WORDS:
+        if self.words_size > KNOWN_BYTES:
             self.words.clear()
-            new = set().union(*split)
+            self.words_size = 0
+        new = set().union(*split).difference(self.words)
         by_length: dict[int, list[str]] = {}
         for w in new:
-            by_length.setdefault(len(w) + 1, []).append(w)
+            by_length.setdefault(len(w) - 1 if w[:1] == JOINED else len(w) + 1, []).append(w)
         for length, words in by_length.items():
-            step = max(1, 1_000_000 // length)
+            step = max(1, POSITIONS // length)
             for i in range(0, len(words), step):
                 self._encode_equal(words[i:i + step], length)
         known = self.words
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """The words of a text, each without the one space that begins it."""
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, each without the one space that begins it; long ones in parts."""
         if not text:
             return []
         if SPACE in text:
             text = text.replace(SPACE, LITERAL)
         if "  " in text or text[0] == " " or text[-1] == " ":
-            return [w[1:] for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
-        return text.split(" ")
+            words = [w[1:] for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
+        else:
+            words = text.split(" ")
+        # Without byte pieces, unknown characters side by side have one id together and must not be parted.
+        if self.byte_id and max(map(len, words)) > LONG:
+            return [part for w in words for part in (self._parts(w) if len(w) > LONG else (w,))]
+        return words
+
+    def _parts(self, word: str) -> list[str]:
+        """A long word cut at every place that no piece reaches across; later parts begin with ``JOINED``."""
+        text, cuts = SPACE + word, [np.zeros(1, np.int64)]
+        for start in range(0, len(text), WINDOW):
+            # Pieces that begin before the window can reach into it.
+            first = max(0, start - self.longest)
+            codes = _codes(text[first:start + WINDOW + self.longest])
+            crossed = np.zeros(len(codes) + 1, np.int64)
+            for size, ids in enumerate(self._pieces(codes.reshape(1, -1)), 1):
+                begins = np.flatnonzero(ids[0] >= 0)
+                if size > 1:
+                    np.add.at(crossed, begins + 1, 1)
+                    np.add.at(crossed, begins + size, -1)
+            free = np.flatnonzero(np.cumsum(crossed) == 0) + first
+            cuts.append(free[(free > max(start, 1) - 1) & (free < min(start + WINDOW, len(text))) & (free > 0)])
+        places = [*np.unique(np.concatenate(cuts)).tolist(), len(text)]
+        parts = [JOINED + text[a:b] for a, b in zip(places, places[1:])]
+        return [parts[0][2:], *parts[1:]]
+
+    def _pieces(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each size from 1 up, the piece that begins at each position of the rows, or -1."""
+        code = np.zeros(codes.shape, np.uint64)
+        for size in range(1, min(codes.shape[1], self.longest) + 1):
+            code = code[:, :codes.shape[1] - size + 1] * FACTOR + codes[:, size - 1:]
+            at = np.minimum(np.searchsorted(self.keys, code), len(self.keys) - 1)
+            yield np.where(self.keys[at] == code, self.key_ids[at], -1)
 
     def _encode_equal(self, words: list[str], length: int) -> None:
         """Viterbi over words of one length, all positions of the batch in step."""
         n, unseen = len(words), len(self.names)
-        codes = np.frombuffer("".join([SPACE + w for w in words]).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length).astype(np.uint64) + 1
-        found, code = [], np.zeros((n, length), np.uint64)
-        for size in range(1, min(length, self.longest) + 1):
-            code = code[:, :length - size + 1] * FACTOR + codes[:, size - 1:]
-            at = np.minimum(np.searchsorted(self.keys, code), len(self.keys) - 1)
-            ids = np.where(self.keys[at] == code, self.key_ids[at], -1)
-            found.append(np.where(ids < 0, unseen, ids) if size == 1 else ids)
+        texts = [w[1:] if w[:1] == JOINED else SPACE + w for w in words]
+        found = list(self._pieces(_codes("".join(texts)).reshape(n, length)))
+        found[0] = np.where(found[0] < 0, unseen, found[0])
         best = np.full((n, length + 1), -np.inf)
         best[:, 0] = 0
         last = np.full((n, length + 1), -1, np.int64)
@@ -138,8 +176,9 @@ class PieceModel:
         for i, w in enumerate(words):
             own = ids[starts[i]:starts[i + 1]]
             if i in odd:
-                own = self._spelled(SPACE + w, own, ends[starts[i]:starts[i + 1]])
+                own = self._spelled(texts[i], own, ends[starts[i]:starts[i + 1]])
             self.words[w] = own.tobytes()
+            self.words_size += WORD_BYTES + len(w) + own.nbytes
 
     def _spelled(self, word: str, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Characters without a piece as their bytes, or as the unknown id in models without bytes."""
@@ -195,6 +234,11 @@ class PieceModel:
         return text[1:] if text[0] == " " else text
 
 
+def _codes(text: str) -> np.ndarray:
+    """The characters as numbers above zero."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + 1
+
+
 def _hash(text: str) -> int:
     code = 0
     for c in text:
@@ -228,7 +272,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", un
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(SparkFiles.get(name), unigram)
         for batch in batches:
-            for part in steps(batch, "text"):
+            for part in steps(batch, "text", TEXT_BYTES):
                 texts = texts_of(part)
                 ids = model.encode(texts)
                 sizes = np.array([len(x) for x in ids], np.int64)
