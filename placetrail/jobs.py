@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placetrail.operators.dedup import first_per_key, keys_present as keys_present_op
 from placetrail.operators.gazetteer import best_entry, completions, keyword_matches
 from placetrail.operators.selection import kth_smallest
-from placetrail.plans import backfill, batch, feed, foursquare, items, loaders, places, reports, twitter
+from placetrail.plans import backfill, batch, feed, foursquare, items, loaders, places, reports, twitter, upkeep
 from placetrail.plans.registration import register_envelopes
 from placetrail.session import fresh_folder, keep
 from placetrail.sources import envelopes as env_source
@@ -449,7 +449,7 @@ def latest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive lines parsed back, one row per stored tweet, with its arrival seq."""
     store, _ = _tweets(spark, data_dir)
-    lines = spark.read.text(f"{store.root}/TW_ARCHIVE")
+    lines = spark.read.text(store.path("TW_ARCHIVE"))
     parsed = lines.select(F.get_json_object("value", "$.id_str").alias("id_str"), F.col("value").alias("line"))
     return parsed.join(store.read("TW_TWEET").select(F.col("id").alias("id_str"), "seq"), "id_str", "left").select(
         "id_str", "seq", "line"
@@ -510,6 +510,31 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("REJECTS").groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# --- upkeep of a filled store ----------------------------------------------------------------------
+
+
+def erase_busiest_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the author of the most tweets and the one of the most tips and photos, with all they wrote."""
+    store = _batch(spark, data_dir)
+    tweeter = reports.most_common(store.read("TW_TWEET"), "tw_user_id")
+    user = reports.most_common(store.read("FQ_TIP").select("userid").unionByName(store.read("FQ_PHOTO").select("userid")), "userid")
+    return upkeep.erase_authors(store, *[[i] if i is not None else [] for i in (tweeter, user)])
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store filled by three batches, with the files of every table merged."""
+    env, gaz = _inputs(spark, data_dir, "envelopes", "gazetteer")
+    store = new_store(spark)
+    for part in _tip_batches(env, 3):
+        batch.ingest_step(spark, store, part, gaz)
+    return upkeep.compact_store(store).where(F.col("table_name").isin(batch.REPORTED_TABLES))
+
+
+def repair_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows added for activity whose venue was registered only after it."""
+    return upkeep.repair_feed(_batch(spark, data_dir)).drop("place_id")
+
+
 # --- streams ---------------------------------------------------------------------------------------
 
 
@@ -580,6 +605,17 @@ def backfill_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweet export loaded once under the registered keywords, each row with its keyword's id and place."""
+    (export,) = _inputs(spark, data_dir, "tweet_export")
+    store = _registered(spark, data_dir)
+    backfill.backfill(store, export)
+    places_of = store.read("QUERY").select(F.col("id").alias("query_id"), "place_seq")
+    return store.read("TW_TWEET").join(places_of, "query_id", "left").select(
+        "id", "keyword", "query_id", "place_seq", "created_at", "text", "hashtags", "lat", "lng", "favorite_count", "tw_user_id"
+    )
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the backfill read and wrote, one row per measure."""
     store, export, files = _backfilled(spark, data_dir)

@@ -28,7 +28,7 @@ def clean_tweet_export(export: DataFrame) -> DataFrame:
     return export.select(
         "id_str",
         iso_time(F.col("created_at").getField("$date")).alias("created_at"),
-        F.coalesce(F.col("retweeted_status.text"), F.col("text")).alias("text"),
+        F.when(F.col("retweeted_status").isNotNull(), F.col("retweeted_status.text")).otherwise(F.col("text")).alias("text"),
         "favorite_count",
         "favorited",
         F.col("user.id_str").alias("user_id"),
@@ -119,7 +119,7 @@ def backfill(store: Store, export: DataFrame, files: DataFrame | None = None) ->
     rows = keep(backfill_rows(export, keywords))
     authors = export_authors(export)
     if not rows.isEmpty():
-        rows.select("raw").write.mode("overwrite").text(f"{store.root}/TW_ARCHIVE/batch=backfill")
+        rows.select("raw").write.mode("overwrite").text(f"{store.path('TW_ARCHIVE')}/batch=backfill")
     store.create_if_absent("TW_USER", authors)
     store.create_if_absent(
         "TW_TWEET",
@@ -135,7 +135,7 @@ def backfill(store: Store, export: DataFrame, files: DataFrame | None = None) ->
 def load_counts(store: Store, export: DataFrame, keywords: DataFrame) -> DataFrame:
     """What a backfill read and wrote: keywords, documents, tagged rows, authors, archive lines."""
     # No archive is written when no tweet has a keyword.
-    folder = f"{store.root}/TW_ARCHIVE/batch=backfill"
+    folder = f"{store.path('TW_ARCHIVE')}/batch=backfill"
     archive = store.spark.read.text(folder) if store.has_folder(folder) else store.spark.createDataFrame([], "value STRING")
     parts = [
         keywords.select(F.lit("keywords").alias("measure"), F.count(F.lit(1)).alias("value")),

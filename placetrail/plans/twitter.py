@@ -60,7 +60,7 @@ def archive_folder(store: Store, fresh: DataFrame) -> str | None:
     tweets = fresh.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.bit_xor(F.xxhash64("id", "seq")).alias("mark")).first()
     if tweets["low"] is None:
         return None
-    return f"{store.root}/TW_ARCHIVE/batch={tweets['low']}_{tweets['high']}_{tweets['mark'] & (1 << 64) - 1:016x}"
+    return f"{store.path('TW_ARCHIVE')}/batch={tweets['low']}_{tweets['high']}_{tweets['mark'] & (1 << 64) - 1:016x}"
 
 
 def ingest_tweets(store: Store, envelopes: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def read_archive(store: Store) -> DataFrame:
     """The raw archive read back: one row per line, typed by the tweet schema."""
     from placetrail.sources.files import read_json_lines
 
-    return read_json_lines(store.spark, f"{store.root}/TW_ARCHIVE", schemas.TWEET)
+    return read_json_lines(store.spark, store.path("TW_ARCHIVE"), schemas.TWEET)
 
 
 def latest_tweets(tweets: DataFrame, k: int = 10) -> DataFrame:

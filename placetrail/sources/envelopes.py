@@ -28,11 +28,12 @@ def is_json(body: Column) -> Column:
     """True when the text is one valid JSON value and nothing else.
 
     As the only element of a list, a value with anything after it does not parse or counts as
-    several. That parser also takes single quotes, so texts that may have them as delimiters go
+    several; as the only field of an object, it can't close the list early. That parser also takes single quotes, so texts that may have them as delimiters go
     through a strict one, which in turn refuses repeated keys.
     """
     alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
-    return alone & (~body.rlike(r"[{\[,:]\s*'") | F.try_parse_json(body).isNotNull())
+    field = F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))) == 1, F.lit(False))
+    return alone & field & (~body.rlike(r"[{\[,:]\s*'") | F.try_parse_json(body).isNotNull())
 
 
 def _has_fields(kind: Column, keys: Column) -> Column:

@@ -13,10 +13,11 @@ The store assumes one writer at a time; concurrent jobs need their own stores.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail import schemas
@@ -114,14 +115,15 @@ class Store:
         typed = self._typed(name, df)
         if typed.isEmpty():
             return False
-        parts = schemas.TABLE_PARTITIONS.get(name)
-        writer = typed.hint("rebalance", *parts) if parts else typed.hint("rebalance")
-        out = writer.write.mode("append")
-        if parts:
-            out = out.partitionBy(*parts)
-        out.parquet(self.path(name))
+        self._writer(name, typed).mode("append").parquet(self.path(name))
         return True
 
+    @staticmethod
+    def _writer(name: str, typed: DataFrame) -> DataFrameWriter:
+        """Writes few files of even size, in the table's own layout."""
+        parts = schemas.TABLE_PARTITIONS.get(name)
+        return typed.hint("rebalance", *parts).write.partitionBy(*parts) if parts else typed.hint("rebalance").write
+
     def insert_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> bool:
         """Append the rows whose key is not stored yet. Rows must be unique by key already."""
         return self.append(name, self.unseen(name, rows, key))
@@ -158,15 +160,55 @@ class Store:
         return True
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table. The new rows are written to a fresh version folder,
-        which becomes current only once its commit marker exists. The folder's name is used
-        once, so what a failed write leaves behind never stands in the way."""
+        """Replace the whole table; later appends go on from the new content."""
+        typed = self._typed(name, df)
+        self._new_version(name, lambda folder: self._writer(name, typed).parquet(folder))
+
+    def replace_lines(self, name: str, lines: DataFrame) -> None:
+        """Replace a table of text lines, given as ``value`` and the ``batch`` that wrote it."""
+        self._new_version(name, lambda folder: lines.select("value", "batch").write.partitionBy("batch").text(folder))
+
+    def compact(self, name: str) -> tuple[int, int]:
+        """Rewrite a table into fewer files; returns how many files a reader reads before and after.
+
+        The new version only becomes current if it has fewer files."""
+        current = self.read(name)
+        before = after = len(current.inputFiles())
+
+        def fewer(folder: str) -> bool:
+            nonlocal after
+            self._writer(name, current).parquet(folder)
+            written = len(self.spark.read.schema(current.schema).parquet(folder).inputFiles())
+            after = min(before, written)
+            return written < before
+
+        if before > 1:
+            self._new_version(name, fewer)
+        return before, after
+
+    def superseded(self, name: str) -> list[str]:
+        """Files and folders of a table that hold replaced content only. The store never removes
+        them, as readers may still use them; remove them when no reader that old is left."""
+        versions = self._versions(name)
+        if not versions:
+            return []
+        p, fs = self._fs_path(f"{self.root}/{name}")
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return [f"{self.root}/{name}/{n}" for n in sorted(names) if n in versions[:-1] or not n.startswith(("_", "."))]
+
+    def _new_version(self, name: str, write: Callable[[str], bool | None]) -> None:
+        """Let ``write`` fill a fresh version folder, which becomes current only once its commit marker
+        exists. Nothing is committed if it returns False; the folder is removed again then. The
+        folder's name is used once, so what a failed write leaves behind never stands in the way."""
         versions = self._versions(name)
         number = int(versions[-1][2:8]) + 1 if versions else 1
         version = f"_v{number:06d}-{uuid.uuid4().hex[:12]}"
         base = f"{self.root}/{name}"
         folder = f"{base}/{version}"
-        self._typed(name, df).write.mode("error").parquet(folder)
+        if write(folder) is False:
+            made, fs = self._fs_path(folder)
+            fs.delete(made, True)
+            return
         marker_tmp, fs = self._fs_path(f"{base}/_tmp-{uuid.uuid4().hex}")
         fs.create(marker_tmp, False).close()
         marker, _ = self._fs_path(f"{base}/{version}.committed")

@@ -72,7 +72,8 @@ def test_file_items_without_id_or_time_are_rejects(spark, store):
 
 def test_only_whole_json_values_count(spark):
     cases = {'{"a": 1}': True, "[1, 2]": True, ' {"a": "it, \'s"} ': True, '{"a": 1, "a": 2}': True, '{"a": 1} x': False,
-             '{"a": 1}{"b": 2}': False, '{"a": 1}, {"b": 2}': False, "{'a': 1}": False, '{"a": NaN}': False, "": False, '{"a": ': False}
+             '{"a": 1}{"b": 2}': False, '{"a": 1}, {"b": 2}': False, "{'a': 1}": False, '{"a": NaN}': False, "": False, '{"a": ': False,
+             '{"a":1}]': False, '{"a":1}] junk': False, '{"a":1}}': False, "1], [2": False}
     rows = spark.createDataFrame([(c,) for c in cases], "body string").select("body", is_json(F.col("body")).alias("ok"))
     assert {r.body: r.ok for r in rows.collect()} == cases
 
