@@ -83,7 +83,7 @@ def _classes(sets: DataFrame, least_percent: int) -> DataFrame:
     near = apart.where(~_far(least_percent) & (F.col("node") != F.col("home"))).select("node", F.col("home").alias("other"))
     placed = small_side(apart.select("node", "home"), 24)
     rare, asked = _questions(rare.join(placed, "node"), apart, least_percent)
-    across = _pairs_across(rare, sets.join(placed, "node"), asked, least_percent)
+    across = _pairs_across(rare, sets.join(placed, "node"), apart, asked, least_percent)
     opened = keep(_pairs_inside(apart, least_percent).unionByName(across))
     return connected(near.unionByName(_linked(opened, sets, least_percent)))
 
@@ -221,15 +221,17 @@ def _questions(rare: DataFrame, homes: DataFrame, least_percent: int) -> tuple[D
     return rare, keep(asked.select("node", "home", "group", "others", F.when(F.col("others") == 1, F.col("only")).alias("only")).distinct())
 
 
-def _pairs_across(rare: DataFrame, sets: DataFrame, asked: DataFrame, least_percent: int) -> DataFrame:
+def _pairs_across(rare: DataFrame, sets: DataFrame, apart: DataFrame, asked: DataFrame, least_percent: int) -> DataFrame:
     """Pairs of sets in different groups that a group's union of items lets through.
 
-    A group of one set needs no union: it is opened at once.
+    The union is the centre's items and what tells the others from it, so a large group of copies
+    doesn't list its common items for each. A group of one set is opened at once.
     """
     single = asked.where("others = 1").select("node", F.col("only").alias("other"))
     asked = asked.where("others > 1").select("node", "group")
     wanted = small_side(asked.select(F.col("group").alias("home")).distinct(), 16)
-    union = sets.join(wanted, "home", "left_semi").select(F.col("home").alias("group"), F.explode("items").alias("item")).distinct()
+    union = sets.where("node = home").select("home", "items").unionByName(apart.select("home", F.col("differing").alias("items"))) \
+        .join(wanted, "home", "left_semi").select(F.col("home").alias("group"), F.explode("items").alias("item")).distinct()
     queries = sets.select("node", "n", "items").join(small_side(asked, 24), "node").select("node", "n", "group", F.explode("items").alias("item"))
     fitting = keep(queries.join(union, ["group", "item"]).groupBy("node", "n", "group").count()
                    .where(F.col("count") * 100 >= F.col("n") * least_percent).select("node", "group"))
