@@ -59,7 +59,7 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     terms = frequent_terms(docs, least_docs)
     groups = keep(docs.select("lang", "source").distinct())
-    counts = _occurrences(docs, terms)
+    counts = _occurrences(docs, terms, groups)
     sources = _shares(counts, groups, terms)
     whole = _shares(counts.groupBy("lang", "term").agg(F.sum("count").alias("count")).withColumn("source", F.lit("")),
                     groups.select("lang", F.lit("").alias("source")).distinct(), terms)
@@ -95,27 +95,33 @@ def _level(docs: DataFrame, before: int, size: int, table: bytes | None) -> Data
             return None
         return term if len(term) <= size else term[:size] + GOES_ON
 
-    def count(held: dict, keys: dict, row: tuple) -> None:
-        own = set(map(keys.__getitem__, set(row[-1].translate(TERM_BYTES).split())))
+    def count(held: dict, keys: dict, text: bytes) -> None:
+        own = set(map(keys.__getitem__, set(text.translate(TERM_BYTES).split())))
         own.discard(None)
         held.update(own)
 
-    return _counted(docs, ["lang"], key_of, count).withColumnsRenamed({"count": "docs"})
+    return _counted(docs, "lang", key_of, count, pa.binary()).withColumnRenamed("count", "docs")
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``count``: how often each source uses the terms of its language."""
+def _occurrences(docs: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``term`` and ``count``: how often each source uses the terms of its language.
+
+    Most rows shuffled here are counts of single tasks, so sources and terms travel as 64-bit hashes.
+    """
     table = _bit_table(terms, "term") or bytes(PLACES // 8)
 
-    def key_of(lang: int, term: bytes) -> bytes | None:
-        return term if _holds(table, lang, term) else None
+    def key_of(lang: int, term: bytes) -> int | None:
+        code = xxhash.xxh64_intdigest(term, lang)
+        return (code ^ 1 << 63) - (1 << 63) if _marked(table, code) else None
 
-    def count(held: dict, keys: dict, row: tuple) -> None:
-        held.update(map(keys.__getitem__, row[-1].translate(TERM_BYTES).split()))
+    def count(held: dict, keys: dict, text: bytes) -> None:
+        held.update(map(keys.__getitem__, text.translate(TERM_BYTES).split()))
         held.pop(None, None)
 
-    found = _counted(docs, ["lang", "source"], key_of, count).withColumnRenamed("key", "term")
-    return keep(found.join(small_side(terms.select("lang", "term"), 40, ("lang", "term")), ["lang", "term"], "left_semi"))
+    found = _counted(docs.withColumn("group", F.xxhash64("lang", "source")), "group", key_of, count, pa.int64())
+    names = small_side(groups.select("source", F.xxhash64("lang", "source").alias("group")), 24, ("source",))
+    coded = small_side(terms.select("lang", "term", F.xxhash64("lang", "term").alias("key")), 48, ("lang", "term"))
+    return keep(found.join(coded, "key").join(names, "group").select("lang", "source", "term", "count"))
 
 
 class _Keys(dict):
@@ -134,18 +140,20 @@ class _Keys(dict):
         return key
 
 
-def _counted(docs: DataFrame, by: list[str], key_of: Callable, count: Callable) -> DataFrame:
-    """Counts by group and key (``by``, ``key``, ``count``), added up over all tasks."""
+def _counted(docs: DataFrame, by: str, key_of: Callable, count: Callable, key_type: pa.DataType) -> DataFrame:
+    """Counts by group and key (``by``, ``key``, ``count``), added up over all tasks. A group has one language."""
+    docs = docs.select("lang", "text", *{by} - {"lang"})
+    group_type = docs.schema[by].dataType.simpleString()
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, Counter] = {}
+        held: dict[str | int, Counter] = {}
         keys: dict[str, _Keys] = {}
         for batch in batches:
             for part in steps(batch, "text", HELD_BYTES // 8):
-                for row in zip(*[texts_of(part, c) for c in by], bytes_of(part)):
-                    lang, group = row[0], row[:-1]
+                for lang, group, text in zip(texts_of(part, "lang"), part.column(by).to_pylist(), bytes_of(part)):
                     if lang not in keys:
                         keys[lang] = _Keys(lang, key_of)
-                    count(held.setdefault(group, Counter()), keys[lang], row)
+                    count(held.setdefault(group, Counter()), keys[lang], text)
                 if sum(map(len, held.values())) > HELD:
                     yield from handed_on(held)
                     held.clear()
@@ -153,20 +161,23 @@ def _counted(docs: DataFrame, by: list[str], key_of: Callable, count: Callable)
                     keys.clear()
         yield from handed_on(held)
 
-    def handed_on(held: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+    def handed_on(held: dict[str | int, Counter]) -> Iterator[pa.RecordBatch]:
         for group, own in held.items():
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array([g] * len(own), pa.string()) for g in group], pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())],
-                [*by, "key", "count"])
+                [pa.array([group] * len(own), pa.string() if by == "lang" else pa.int64()), pa.array(list(own), key_type), pa.array(list(own.values()), pa.int64())],
+                [by, "key", "count"])
 
-    columns = ", ".join(f"{c} string" for c in by)
-    return docs.select(*by, "text").mapInArrow(tally, f"{columns}, key binary, count bigint") \
-        .groupBy(*by, "key").agg(F.sum("count").alias("count"))
+    found = docs.mapInArrow(tally, f"{by} {group_type}, key {'binary' if key_type == pa.binary() else 'bigint'}, count bigint")
+    return found.groupBy(by, "key").agg(F.sum("count").alias("count"))
 
 
 def _holds(table: bytes, lang: int, key: bytes) -> int:
     """Whether the table has a key of a language, given by its hash; other keys may share the place."""
-    place = xxhash.xxh64_intdigest(key, lang) % PLACES
+    return _marked(table, xxhash.xxh64_intdigest(key, lang))
+
+
+def _marked(table: bytes, code: int) -> int:
+    place = code % PLACES
     return table[place >> 3] >> (place & 7) & 1
 
 
