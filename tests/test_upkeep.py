@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import envelopes, no_gazetteer, tip, tips, tweet, tweets, venue
-from placetrail import schemas
+from placetrail import jobs, schemas
 from placetrail.plans import twitter, upkeep
 from placetrail.plans.batch import ingest_step
 from placetrail.plans.reports import delete_where
@@ -97,3 +97,14 @@ def test_feed_is_repaired_once_the_venue_is_known(store):
     assert feed_ids(store) == sorted([*stored, "early", "2"])
     assert upkeep.repair_feed(store).isEmpty()
     assert store.read("FEED").where(F.col("place_seq").isNull() & (F.col("source") != "twitter")).isEmpty()
+
+
+def test_export_is_tagged_with_every_registered_keyword(spark, sf0001):
+    keywords = {r.keyword: (r.id, r.place_seq) for r in jobs.keyword_rows(spark, sf0001).collect()}
+    first = {}
+    for r in spark.read.parquet(f"{sf0001}/tweet_export.parquet").orderBy("_id").collect():
+        original = r.retweeted_status.text if r.retweeted_status else None
+        first.setdefault(r.id_str, r.text if original is None else original)
+    want = {(i, k, *ids) for i, text in first.items() for k, ids in keywords.items() if text and k and k in text}
+    got = jobs.backfill_registered(spark, sf0001).select("id", "keyword", "query_id", "place_seq").collect()
+    assert want and len(got) == len(want) and set(map(tuple, got)) == want
