@@ -3,8 +3,9 @@
 Every page is read into blocks of text under its elements; navigation, adverts, forms,
 comments and the like are left out by tag, role and class name. Each page then votes for the
 element that holds its article, named by its generalised path of tags and classes; the path
-with most votes on a host is used for all of that host's pages, and a page without such an
-element falls back on its own choice.
+with most votes on a host is used for all of that host's pages, and a page falls back on its
+own choice when that path leaves out some of its article. Titles and paragraphs that stand
+beside the chosen element belong to the article too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.llm.tables import small_side, steps, texts_of
+from placetrail.session import keep
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"<]*"|'[^'<]*'|["'])*+)>""", re.S)
@@ -34,6 +36,9 @@ DROPPED_WORDS = {
     "subscribe", "signup", "login", "comment", "comments", "disqus", "replies", "related", "recommended", "share",
     "sharing", "social", "toolbar", "pagination", "pager", "skip",
 }
+# Areas under these names are never the article, however long they are.
+OTHER_VOICES = {"comment", "comments", "disqus", "replies", "related", "recommended", "cookie", "cookies", "consent", "gdpr",
+                "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored"}
 # An article element is left out only when its class says that it is a comment or a teaser.
 DROPPED_ARTICLES = {"comment", "comments", "reply", "related", "recommended", "teaser", "ad", "promo", "sponsored"}
 KEPT = {"", "html", "body", "main"}
@@ -48,23 +53,48 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "option": ({"option"}, set())}
 BOUNDARIES = {"table", "td", "th", "article", "section", "main", "body"}
 TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "li", "blockquote", "pre"}
+# A block reads as prose when it ends like a sentence or has this many characters.
+SENTENCE_END = re.compile(r"""[.!?:;\u2026\u3002\uff01\uff1f]["')\]\u00bb\u201d\u2019]*$""")
+PROSE_CHARS = 80
 # A container is entered as long as one child holds this share of its text.
 SHARE = 0.8
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What follows such a word in a name says what stands beside the element's own content.
+BESIDE = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*", re.I)
 
 
 class Page:
     """Elements of a page with their parents, and its blocks of text in page order."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.names, self.blocks = [-1], [""], [""], []
+        self.parent, self.tag, self.names, self.blocks, self._doubtful = [-1], [""], [""], [], set()
         self._stack, self._drop, self._link, self._text, self._linked = [0], 0, 0, [], 0
         self._read(source)
-        self.size = [0] * len(self.parent)
+        self.size = self._sizes()
+        if self._doubtful:
+            self._settle()
+
+    def _sizes(self) -> list[int]:
+        """Characters under each element, less those in links."""
+        size = [0] * len(self.parent)
         for element, text, linked in self.blocks:
-            self.size[element] += max(0, len(text) - 2 * linked)
+            size[element] += max(0, len(text) - 2 * linked)
         for i in range(len(self.parent) - 1, 0, -1):
-            self.size[self.parent[i]] += self.size[i]
+            size[self.parent[i]] += size[i]
+        return size
+
+    def _settle(self) -> None:
+        """Leave out the elements that only their names speak against, unless they hold most of
+        the text of a page that marks no article elsewhere."""
+        doubted = [False] * len(self.parent)
+        for i in range(1, len(self.parent)):
+            doubted[i] = doubted[self.parent[i]] or i in self._doubtful
+        marked = any(self.size[i] and not doubted[i] for i, tag in enumerate(self.tag) if tag in ("article", "main"))
+        out = doubted if marked else [False] * len(self.parent)
+        for i in range(1, len(self.parent)):
+            out[i] = out[i] or out[self.parent[i]] or (i in self._doubtful and 2 * self.size[i] <= self.size[0])
+        self.blocks = [b for b in self.blocks if not out[b[0]]]
+        self.size = self._sizes()
 
     def _read(self, source: str) -> None:
         at, stack = 0, self._stack
@@ -114,23 +144,25 @@ class Page:
             if open_tag in until:
                 break
         found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        names = f"{found.get('class', '')} {found.get('id', '')}"
         self._stack.append(len(self.parent))
         self.parent.append(self._stack[-2])
         self.tag.append(tag)
         self.names.append(found.get("class", ""))
-        if self._drop or self._is_dropped(tag, names, found, attributes):
+        if self._drop or self._is_dropped(tag, found, attributes):
             self._drop += 1
 
-    @staticmethod
-    def _is_dropped(tag: str, names: str, found: dict, attributes: str) -> bool:
+    def _is_dropped(self, tag: str, found: dict, attributes: str) -> bool:
+        """Whether an element is surely no part of the article; one with a doubtful name is noted for later."""
         if tag in KEPT:
             return False
-        words = {w.lower() for name in names.split() if not name.lower().startswith(("has-", "with-", "no-"))
-                 for w in NAME_WORD.findall(name)}
+        # Ids of headings and paragraphs name their subject.
+        names = found.get("class", "") if tag in TEXT_TAGS else f"{found.get('class', '')} {found.get('id', '')}"
+        words = {w.lower() for name in names.split() for w in NAME_WORD.findall(BESIDE.sub("", name))}
         if tag == "article":
             return bool(words & DROPPED_ARTICLES)
-        return (tag in DROPPED or bool(words & DROPPED_WORDS) or found.get("role", "").lower() in DROPPED_ROLES
+        if words & DROPPED_WORDS and not words & OTHER_VOICES:
+            self._doubtful.add(len(self.parent) - 1)
+        return (tag in DROPPED or bool(words & OTHER_VOICES) or found.get("role", "").lower() in DROPPED_ROLES
                 or found.get("aria-hidden") == "true" or bool(re.search(r"(^|\s)hidden(\s|=|$)", attributes))
                 or "display:none" in found.get("style", "").replace(" ", "").lower())
 
@@ -150,13 +182,17 @@ class Page:
         del self._stack[depth:]
 
     def article(self) -> int:
-        """The element that holds the article: from the top down to an article element, or to
-        where no single child holds most of the text or a title stands beside it."""
+        """The element that holds the article: from the top down to an article element, to a main
+        element without one, or to where no single child holds most of the text or a title stands
+        beside it."""
         best, children = 0, {}
         for i in range(1, len(self.parent)):
             if self.size[i]:
                 children.setdefault(self.parent[i], []).append(i)
+        articles = [self.size[i] for i, tag in enumerate(self.tag) if tag == "article"]
         while self.tag[best] != "article" and best in children:
+            if self.tag[best] == "main" and max(articles, default=0) < SHARE * self.size[best]:
+                break
             child = max(children[best], key=lambda i: (self.size[i], -i))
             titled = self.tag[best] not in KEPT and any(self.tag[i] == "h1" for i in children[best])
             if titled or self.size[child] < SHARE * self.size[best] or self.tag[child] in TEXT_TAGS:
@@ -173,20 +209,57 @@ class Page:
             element = self.parent[element]
         return "/".join(reversed(steps_up))
 
+    def _prose(self, block: tuple[int, str, int]) -> bool:
+        element, text, linked = block
+        return (self.tag[element] in TEXT_TAGS and 2 * linked < len(text)
+                and (len(text) >= PROSE_CHARS or bool(SENTENCE_END.search(text))))
+
+    def _under(self, chosen: set[int]) -> list[bool]:
+        """For each element, whether it belongs to the article that the chosen elements hold.
+
+        Beside them, that is the page's title when they have none, and, unless they are article
+        elements, whatever holds prose and no lines of links.
+        """
+        inside = [False] * len(self.parent)
+        for i in range(len(self.parent)):
+            inside[i] = i in chosen or (i > 0 and inside[self.parent[i]])
+        above = set()
+        for i in chosen:
+            while i > 0 and self.parent[i] not in above:
+                i = self.parent[i]
+                above.add(i)
+        titled = any(self.tag[e] == "h1" and inside[e] for e, _, _ in self.blocks)
+        marked = any(self.tag[i] == "article" for i in chosen)
+        beside, prose, listed = {}, set(), set()
+        for block in self.blocks:
+            element = top = block[0]
+            if inside[element] or element in above:
+                continue
+            while self.parent[top] not in above:
+                top = self.parent[top]
+            beside[element] = top
+            if self.tag[element] == "h1" and not titled:
+                inside[element] = True
+            if self._prose(block) and not marked:
+                prose.add(top)
+            if 2 * block[2] >= len(block[1]):
+                listed.add(top)
+        for element, top in beside.items():
+            inside[element] = inside[element] or (top in prose and top not in listed)
+        return inside
+
     def text(self, wanted: str | None) -> tuple[str, str]:
-        """The text under the elements at the wanted path, and the path used: the page's own
-        choice when the wanted one is missing or holds under half of its text."""
+        """The text of the article at the wanted path, and the path used: the page's own choice
+        when the wanted one is missing or leaves out prose of the page's own article."""
         own = self.article()
-        path = self.path(own)
-        chosen = {own}
+        path, inside = self.path(own), self._under({own})
         if wanted is not None and wanted != path:
             last = wanted.rpartition("/")[2].partition(".")[0]
             there = {i for i, tag in enumerate(self.tag) if tag == last and self.size[i] and self.path(i) == wanted}
-            if 2 * sum(self.size[i] for i in there) >= self.size[own] and there:
-                chosen, path = there, wanted
-        inside = [False] * len(self.parent)
-        for i in range(len(self.parent)):
-            inside[i] = i in chosen or (i > 0 and inside[self.parent[i]])
+            if there:
+                other = self._under(there)
+                if all(other[b[0]] for b in self.blocks if inside[b[0]] and self._prose(b)):
+                    path, inside = wanted, other
         return " ".join(text for element, text, _ in self.blocks if inside[element]), path
 
 
@@ -215,7 +288,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string").alias("html"))
-    winners = small_side(article_votes(rows).withColumnRenamed("path", "wanted"), 32, ("host", "wanted"))
+    # Stored first: measuring their size would read every page once more.
+    winners = small_side(keep(article_votes(rows).withColumnRenamed("path", "wanted")), 32, ("host", "wanted"))
     id_type = rows.schema["page_id"].dataType.simpleString()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

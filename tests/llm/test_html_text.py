@@ -28,3 +28,25 @@ def test_hosts_agree_on_a_path(spark):
     assert got[5].text == "brief words of text" and got[5].path == "html/body/div.post-#"
     assert (got[6].text, got[6].n_chars, got[7].text) == ("", 0, "plain")
     assert extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+LONG = "The whole story is told in this sentence. " * 20
+
+
+@pytest.mark.parametrize("body, text", [
+    ("<main><h1>Title</h1><div class='intro'>A short intro</div><div class='text'><p>{0}</p></div></main>", "Title A short intro {0}"),
+    ("<div class='content-with-sidebar'><p>{0}</p></div>", "{0}"),
+    ("<div class='banner-layout'><p>{0}</p></div><div class='banner'>Sale</div>", "{0}"),
+    ("<h1>Title</h1><div><p>An intro of its own.</p></div><div><h2 id='social-media'>Part</h2><p>{0}</p></div>", "Title An intro of its own. Part {0}"),
+    ("<main><h1>Title</h1><article><p>{0}</p></article></main>", "Title {0}"),
+    ("<article><p>Brief.</p></article><section class='comments'><p>{0}</p></section>", "Brief."),
+    ("<div class='promo'>{0}</div><article><h1>Brief</h1></article>", "Brief"),
+    ("<div><p>{0}</p></div><div><h3><a href='/n'>Next story</a></h3><p>More of it.</p></div>", "{0}"),
+])
+def test_nothing_of_the_article_is_lost(body, text):
+    assert Page(f"<html><body>{body.format(LONG)}</body></html>").text(None)[0] == text.format(LONG.strip())
+
+
+def test_a_host_path_must_hold_all_prose():
+    page = Page(f"<body><article class='a'><p>{LONG}</p></article><article class='b'><p>{LONG}</p><p>End.</p></article></body>")
+    assert page.text("body/article.a") == (f"{LONG}{LONG}End.", "body")
