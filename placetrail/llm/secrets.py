@@ -4,15 +4,15 @@ Three fixed patterns find assigned credentials, access-key ids and long hexadeci
 strings. Beside them, any value that a text assigns to something named like a credential
 is priced: the cheapest way to write it as a sequence of words, dates, repeats, keyboard
 walks and plain characters gives the number of guesses an attacker needs. Costly values
-are secrets; "password: required" is not.
+are secrets; "password: required" is not. Words are ranked by how often they occur in all texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,7 +42,13 @@ COMMON_WORDS = (
     "football", "baseball", "sunshine", "princess", "shadow", "iloveyou", "summer", "winter", "spring",
     "autumn", "monday", "friday", "company", "server", "database", "config", "field", "text", "number",
     "pass", "word", "redacted", "hidden", "placeholder", "undefined", "environment", "variable", "the", "and",
+    "nothing", "something", "unknown", "missing", "invalid", "expired", "disabled", "enabled",
 )
+# How many of the commonest words of the texts are known: a word beyond them costs about as much as five characters.
+KNOWN_WORDS = 50_000
+WORD = re.compile(r"[^\W\d_]{3,24}")
+# Distinct words that a task counts before it hands its counts on.
+COUNTED_AT_ONCE = 200_000
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 LEET = str.maketrans("4@310$57", "aaeiosst")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)\d{1,2}\1\d{1,2})?|\d{1,2}([-/.])\d{1,2}\2(?:19|20)?\d\d")
@@ -59,15 +65,25 @@ def _neighbours() -> frozenset[str]:
 NEIGHBOURS = _neighbours()
 
 
-@lru_cache(maxsize=100_000)
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
+def word_ranks(words: Iterable[str] = ()) -> dict[str, float]:
+    """log10 of the guesses that reach each word: common passwords first, then ``words`` in their order."""
+    rank: dict[str, float] = {}
+    for known in (COMMON_WORDS, words):
+        for i, word in enumerate(known):
+            rank[word] = min(rank.get(word, math.inf), math.log10(i + 2))
+    return rank
+
+
+RANKS = word_ranks()
+
+
+def guess_cost(value: str, rank: dict[str, float] = RANKS) -> float:
     """log10 of the guesses needed for the value, by its cheapest segmentation.
 
-    A plain character costs 1, a word its rank in ``words`` (more when letters are replaced or
+    A plain character costs 1, a word its ``rank`` (more when letters are replaced or
     in mixed case), a date 4, a keyboard or alphabet walk and a repeat little more than their
     start. The empty value costs 0. Time and memory grow with the length of the value.
     """
-    rank = _ranks(words)
     low, n = value.lower(), len(value)
     plain = low.translate(LEET)
     spans: dict[int, list[tuple[int, float]]] = {}
@@ -96,12 +112,36 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
     return best[n]
 
 
-@lru_cache(maxsize=8)
-def _ranks(words: tuple[str, ...]) -> dict[str, float]:
-    return {w: math.log10(i + 2) for i, w in reversed(list(enumerate(words)))}
+def common_words(docs: DataFrame, limit: int = KNOWN_WORDS) -> list[str]:
+    """The commonest words of all texts in lower case, most frequent first, ties in alphabetical order.
+
+    Words inside values of credential contexts don't count, or a password would vouch for itself.
+    Tasks count before the shuffle; ``limit`` bounds what reaches the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
 
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-def find_secrets(text: str, words: tuple[str, ...] = COMMON_WORDS, least_cost: float = SECRET_COST) -> list[tuple]:
+        for batch in batches:
+            for part in steps(batch, "text"):
+                for text in texts_of(part):
+                    low = text.lower()
+                    if any(w in low for w in CONTEXT_WORDS):
+                        low = CONTEXT.sub(" ", low)
+                    seen.update(WORD.findall(low))
+                    if len(seen) > COUNTED_AT_ONCE:
+                        yield counts()
+                        seen.clear()
+        yield counts()
+
+    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n bigint")
+    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
+    return [row["word"] for row in top.collect()]
+
+
+def find_secrets(text: str, rank: dict[str, float] = RANKS, least_cost: float = SECRET_COST) -> list[tuple]:
     """Spans (start, kind number, end, value start) of one text in order of start, then kind.
 
     The value start is where the credential itself begins, so a caller can keep its name.
@@ -113,8 +153,7 @@ def find_secrets(text: str, words: tuple[str, ...] = COMMON_WORDS, least_cost: f
         covered = {m[3]: m[2] for m in found}
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if end - start >= 6 and covered.get(start, 0) < end and guess_cost(text[start:end], words) >= least_cost \
-                    and _mixed(text[start:end]):
+            if end - start >= 6 and covered.get(start, 0) < end and guess_cost(text[start:end], rank) >= least_cost:
                 found.append((start, 3, end, start))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
@@ -122,33 +161,28 @@ def find_secrets(text: str, words: tuple[str, ...] = COMMON_WORDS, least_cost: f
     return sorted(found)
 
 
-def _mixed(value: str) -> bool:
-    """Whether a value has characters of two kinds or more, as prose after a colon has not."""
-    value = value.rstrip(".,!?)")
-    return sum((any(c.isdigit() for c in value), any(c.isalpha() for c in value),
-                any(not c.isalnum() and not c.isspace() for c in value))) >= 2
-
-
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                 ("value_start", pa.int64())]))
 
 
-def scan_secrets(docs: DataFrame, id_column: str = "doc_id", words: tuple[str, ...] = COMMON_WORDS,
+def scan_secrets(docs: DataFrame, id_column: str = "doc_id", words: Iterable[str] | None = None,
                  least_cost: float = SECRET_COST) -> DataFrame:
     """All secrets of each text: the id and ``spans``, an array of (kind, start, end, value_start).
 
     Offsets count code points, ends are exclusive. Kinds are ``assign``, ``access``, ``hex``
     and ``guess``. One row per input row; a null or empty text has no spans, and repeated ids
-    each keep their own row. Other columns are not read.
+    each keep their own row. Other columns are not read. ``words`` are known words, most frequent
+    first; by default those of ``docs``.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
+    known = docs.sparkSession.sparkContext.broadcast(word_ranks(common_words(docs) if words is None else words))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch, "text"):
                 spans = [[{"kind": KINDS[k], "start": s, "end": e, "value_start": v}
-                          for s, k, e, v in find_secrets(t, words, least_cost)] for t in texts_of(part)]
+                          for s, k, e, v in find_secrets(t, known.value, least_cost)] for t in texts_of(part)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(spans, SPAN_TYPE)], ["id", "spans"])
 
     schema = f"id {id_type}, spans array<struct<kind:string,start:bigint,end:bigint,value_start:bigint>>"
@@ -167,16 +201,18 @@ def span_report(scanned: DataFrame) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", words: Iterable[str] | None = None) -> DataFrame:
     """The documents with every secret value replaced by ``mark``; names of credentials stay.
 
     Rows, columns and their order stay as they are; ``n_chars`` is brought up to date when
-    there is such a column. A null text stays null.
+    there is such a column. A null text stays null. ``words`` as in ``scan_secrets``.
     """
+    known = docs.sparkSession.sparkContext.broadcast(word_ranks(common_words(docs) if words is None else words))
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch, "text"):
-                texts = [t if t is None else _redacted(t, mark) for t in part.column("text").to_pylist()]
+                texts = [t if t is None else _redacted(t, mark, known.value) for t in part.column("text").to_pylist()]
                 at = part.schema.get_field_index("text")
                 yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
 
@@ -186,9 +222,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     return out
 
 
-def _redacted(text: str, mark: str) -> str:
+def _redacted(text: str, mark: str, rank: dict[str, float]) -> str:
     out, at = [], 0
-    for start, end in sorted((v, e) for _, _, e, v in find_secrets(text)):
+    for start, end in sorted((v, e) for _, _, e, v in find_secrets(text, rank)):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
