@@ -40,3 +40,9 @@ def epoch_seconds(seconds: Column) -> Column:
     """Whole epoch seconds (a number, or its decimal text) to a timestamp; null outside the years 1 to 9999."""
     number = seconds.try_cast("bigint")
     return F.timestamp_seconds(F.when(number.between(FIRST_SECOND, LAST_SECOND), number))
+
+
+def minute_of_day(text: Column) -> Column:
+    """'HHmm' to minutes after midnight, '2400' being the day's end; null when it does not parse."""
+    return F.when(text.rlike(r"^(([01]\d|2[0-3])[0-5]\d|2400)$"),
+                  F.substring(text, 1, 2).try_cast("int") * 60 + F.substring(text, 3, 2).try_cast("int"))

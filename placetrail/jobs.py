@@ -681,6 +681,12 @@ def popular_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaders.load_popular_hours(new_store(spark), files)
 
 
+def busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each venue is busy by its head counts, and whether it publishes those hours as popular."""
+    env, files = _inputs(spark, data_dir, "envelopes", "loader_files")
+    return reports.busy_hours(foursquare.accepted_checkins(env), loaders.popular_hours(files))
+
+
 def flatten_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical tweet export with every nested field as its own column (a.b as a_b)."""
     from placetrail.operators.nesting import flatten_nested

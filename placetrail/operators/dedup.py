@@ -33,6 +33,16 @@ def keys_present(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 BROADCAST_KEYS = 1_000_000
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, key: list[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The stored rows whose key occurs among ``keys``; null keys match nothing.
+
+    Few keys (checked by counting them) are broadcast to the scan of the stored rows, so that only
+    the rows found take part in later shuffles.
+    """
+    keys = keys.select(*key).distinct()
+    return stored.join(F.broadcast(keys) if keys.count() <= broadcast_keys else keys, key, "left_semi")
+
+
 def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Rows of the batch whose key is not in the stored table.
 

@@ -16,7 +16,8 @@ The same answer is computed in rounds over the whole set:
 
 "Near" is tested per grid cube, which can only delay a decision, never change it.
 Founders lie more than 100 m apart, so every founder-to-probe join is bounded per
-cube, and no step emits all pairs of a dense cluster. Requests with the same probe
+cube, and no step emits all pairs of a dense cluster. Places founded earlier are narrowed
+once to the cubes that the requests touch. Requests with the same probe
 set are first collapsed into the earliest one, which settles every later copy. Each
 round cuts its lineage by writing its state as a stage table. The number of rounds grows with
 the longest chain of dependent requests; past ``max_rounds`` the job raises rather
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import EARTH_RADIUS_M, PLACE_RADIUS_M, distance_m
+from placetrail.operators.dedup import rows_with_keys
 from placetrail.operators.spatial import CELL, with_home_cell, with_nearby_cells
 from placetrail.session import Scratch, keep
 
@@ -108,8 +110,10 @@ def _elect(spark, scratch, requests, existing, search_m, radius_m, max_rounds) -
     probe_cells = scratch.keep(_probe_cells(nodes, search_m))
 
     if existing is None:
-        existing = spark.createDataFrame([], "place_seq BIGINT, lat DOUBLE, lng DOUBLE")
-    earlier = _founder_table(existing, search_m)
+        earlier = _founder_table(spark.createDataFrame([], "place_seq BIGINT, lat DOUBLE, lng DOUBLE"), search_m)
+    else:
+        earlier = rows_with_keys(_founder_table(existing, search_m), probe_cells, CELL)
+        earlier = scratch.keep(earlier.select("fseq", "flat", "flng", *CELL))
     # Status per request: U undecided, F founder, N not a founder (place settled at the end).
     state = nodes.select("seq", F.lit("U").alias("status"))
     rounds = 0

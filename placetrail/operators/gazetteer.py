@@ -3,8 +3,8 @@
 A keyword matches an entry when the entry's name or one of its aliases, trimmed and
 lower-cased, equals the trimmed, lower-cased keyword. Keywords with no such entry may
 instead be completed: entries of one country whose name starts with the keyword.
-Only entries with a point take part. All lookups are equi-joins; completion joins on
-a short prefix first and then checks the whole prefix.
+Only entries with a point take part. All lookups are equi-joins; completion joins whole
+keywords with the beginnings of names, of the lengths that occur among the keywords.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from placetrail.functions.text import is_blank, normalized
 
-# Completion matches first join on up to this many leading characters.
-PREFIX_CHARS = 3
-
 
 def _with_point(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -48,20 +45,13 @@ def completions(keywords: DataFrame, gazetteer: DataFrame, country: str = "TH")
     starts with the normalised keyword."""
     kw = keywords.select("keyword").where(~is_blank(F.col("keyword"))).distinct()
     kw = kw.withColumn("key", normalized(F.col("keyword")))
-    kw = kw.withColumn("prefix", F.substring("key", 1, PREFIX_CHARS))
+    # As many as the longest keyword has characters, at most.
+    lengths = [row["n"] for row in kw.select(F.length("key").alias("n")).distinct().collect()]
     entries = _with_point(gazetteer).where(F.col("country") == country).withColumn("nkey", normalized(F.col("name")))
-    entries = entries.select(
-        "gaz_id", "name", "rank", "lat", "lng", "nkey",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.least(F.lit(PREFIX_CHARS), F.length("nkey"))),
-                        lambda n: F.substring(F.col("nkey"), 1, n))
-        ).alias("prefix"),
-    ).where(F.length("nkey") > 0)
-    return (
-        kw.join(entries, "prefix")
-        .where(F.col("nkey").startswith(F.col("key")))
-        .select("keyword", "gaz_id", "name", "rank", "lat", "lng")
-    )
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("nkey"))
+    starts = entries.select("gaz_id", "name", "rank", "lat", "lng", "nkey", F.explode(fitting).alias("n"))
+    starts = starts.withColumn("key", F.substring("nkey", F.lit(1), F.col("n")))
+    return kw.join(starts, "key").select("keyword", "gaz_id", "name", "rank", "lat", "lng")
 
 
 def best_entry(rows: DataFrame, keep: list[str]) -> DataFrame:

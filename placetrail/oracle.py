@@ -41,6 +41,7 @@ SQL_FILES = {
     "flatten_tweets": "tweet_elements.sql",
     "twitter_users": "tweet_authors.sql",
     "foursquare_users": "foursquare_authors.sql",
+    "busy_hours": "venue_busy_hours.sql",
 }
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetrail.session import keep
 from placetrail.sources.store import Store
 
 FEED_COLUMNS = [
@@ -40,8 +41,8 @@ def venue_places(venues: DataFrame, keywords: DataFrame, places: DataFrame) -> D
 
 
 def stored_venue_places(store: Store) -> DataFrame:
-    """The venue-to-place map of a store, broadcast when its size is known to be small."""
-    vp = venue_places(store.read("FQ_VENUE"), store.read("QUERY"), store.read("PLACE"))
+    """The venue-to-place map of a store, computed once and broadcast when its size is known to be small."""
+    vp = keep(venue_places(store.read("FQ_VENUE"), store.read("QUERY"), store.read("PLACE")))
     return F.broadcast(vp) if vp.count() <= BROADCAST_VENUE_ROWS else vp
 
 

@@ -8,7 +8,7 @@ decides what is new, so a rerun after a crash between writes equals a clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import valid_point
@@ -86,15 +86,25 @@ def checkin_snapshots(envelopes: DataFrame) -> DataFrame:
     return checkin_rows(envelopes).where(F.col("venueid").isNotNull() & F.col("count").isNotNull())
 
 
-def ingest_checkins(store: Store, envelopes: DataFrame, venue_map: DataFrame) -> DataFrame:
-    """Store every accepted snapshot and feed the resolved ones; returns the snapshots with
-    their place_seq (null when unresolved)."""
-    rows = checkin_rows(envelopes)
-    reason = (
+def checkin_reject_reason() -> Column:
+    """Why a decoded check-in is not stored; null when it is."""
+    return (
         F.when(F.col("venueid").isNull(), F.lit("null venue id"))
         .when(F.col("count").isNull(), F.lit("null count"))
         .when(F.col("count") < 0, F.lit("negative count"))
     )
+
+
+def accepted_checkins(envelopes: DataFrame) -> DataFrame:
+    """The snapshots that ``ingest_checkins`` stores, with or without a place."""
+    return checkin_rows(envelopes).where(checkin_reject_reason().isNull())
+
+
+def ingest_checkins(store: Store, envelopes: DataFrame, venue_map: DataFrame) -> DataFrame:
+    """Store every accepted snapshot and feed the resolved ones; returns the snapshots with
+    their place_seq (null when unresolved)."""
+    rows = checkin_rows(envelopes)
+    reason = checkin_reject_reason()
     rejects = _rejects(rows, "checkin", reason)
     snaps = rows.where(reason.isNull()).withColumn("id", stable_id("checkin", F.col("venueid"), F.col("seq")))
     fresh = store.unseen("FQ_CHECKIN", snaps, ["id"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from placetrail.functions.geo import parse_latlng, valid_point
 from placetrail.functions.ids import keyword_id, place_id
 from placetrail.functions.text import is_blank
+from placetrail.operators.dedup import rows_with_keys
 from placetrail.operators.election import elect_founders
 from placetrail.operators.gazetteer import keyword_candidates
 from placetrail.sources.envelopes import decoded, envelope_rejects
@@ -113,15 +114,20 @@ def register(
     """Resolve requests to places in seq order, after any places and keywords already stored."""
     accepted = keep(prepare(requests, gazetteer, country))
     rejects = rejected(requests, accepted)
-    if existing_places is None:
-        existing_places = spark.createDataFrame([], "place_seq BIGINT, id STRING, name STRING, lat DOUBLE, lng DOUBLE")
-    if existing_keywords is None:
-        existing_keywords = spark.createDataFrame([], "keyword STRING, place_seq BIGINT")
     elected = elect_founders(
         spark, accepted.select("seq", "plat", "plng", "probes"),
-        existing_places.select("place_seq", "lat", "lng"), max_rounds=max_rounds,
+        None if existing_places is None else existing_places.select("place_seq", "lat", "lng"), max_rounds=max_rounds,
     )
     placed = keep(accepted.join(elected, "seq"))
+    # Of the stored places and keywords, only those that the requests came to take part from here on.
+    if existing_places is None:
+        joined_places = spark.createDataFrame([], "place_seq BIGINT, lat DOUBLE, lng DOUBLE")
+    else:
+        joined_places = keep(rows_with_keys(existing_places.select("place_seq", "lat", "lng"), placed, ["place_seq"]))
+    if existing_keywords is None:
+        known = spark.createDataFrame([], "keyword STRING, place_seq BIGINT")
+    else:
+        known = rows_with_keys(existing_keywords.select("keyword", "place_seq"), placed, ["keyword"])
 
     new_places = placed.where("founder").select(
         F.col("seq").alias("place_seq"),
@@ -130,11 +136,11 @@ def register(
         F.col("plat").alias("lat"),
         F.col("plng").alias("lng"),
     )
-    new_places = new_places.join(existing_places.select("place_seq"), "place_seq", "left_anti")
-    all_places = existing_places.select("place_seq", "lat", "lng").unionByName(new_places.select("place_seq", "lat", "lng"))
+    new_places = new_places.join(joined_places, "place_seq", "left_anti")
+    all_places = joined_places.unionByName(new_places.select("place_seq", "lat", "lng"))
 
     # A keyword keeps the place of its first request; stored keywords keep theirs.
-    known = existing_keywords.select("keyword", F.col("place_seq").alias("known_place"))
+    known = known.withColumnRenamed("place_seq", "known_place")
     first = placed.groupBy("keyword").agg(F.min(F.struct("seq", "place_seq")).alias("_f")).select(
         "keyword", F.col("_f.seq").alias("first_seq"), F.col("_f.place_seq").alias("first_place")
     )
@@ -172,12 +178,14 @@ def write_registration(store: Store, reg: Registration) -> None:
     store.insert_new("QUERY", reg.keywords)
 
 
-def register_envelopes(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame) -> Registration:
+def register_envelopes(spark: SparkSession, store: Store, envelopes: DataFrame, gazetteer: DataFrame,
+                       max_rounds: int = 1000) -> Registration:
     """Register every place and venue request of the envelopes against the store, and write
     the new places, keywords and rejects. Returns the per-request result."""
     reg = register(
         spark, registration_requests(envelopes), gazetteer,
-        existing_places=store.read("PLACE"), existing_keywords=store.read("QUERY"),
+        existing_places=store.read("PLACE") if store.exists("PLACE") else None,
+        existing_keywords=store.read("QUERY") if store.exists("QUERY") else None, max_rounds=max_rounds,
     )
     reg.requests = keep(reg.requests)
     store.insert_rejects(envelope_rejects(envelopes, ["place"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placetrail import schemas
 from placetrail.functions.geo import parse_latlng
-from placetrail.functions.time import epoch_seconds, facebook_time, iso_time, twitter_time
+from placetrail.functions.time import epoch_seconds, facebook_time, iso_time, minute_of_day, twitter_time
 from placetrail.plans.items import checkin_rows, photo_items, tip_items, tweet_items
 from placetrail.sources.envelopes import decoded
 from placetrail.sources.files import parsed_files
@@ -150,3 +150,26 @@ def unresolved_activity(store: Store) -> DataFrame:
         .when(F.col("place_seq").isNull(), F.lit("venue without place"))
     )
     return joined.where(reason.isNotNull()).select("source", "source_id", "seq", "venueid", reason.alias("reason"))
+
+
+# Venues publish their hours in Thai time, which has no summer time.
+VENUE_ZONE = "Asia/Bangkok"
+
+
+def busy_hours(checkins: DataFrame, hours: DataFrame, zone: str = VENUE_ZONE) -> DataFrame:
+    """Head counts of each venue by weekday (1 is Monday) and hour, beside its published popular hours.
+
+    ``checkins`` has venueid, created_at (UTC) and count; ``hours`` has venueid, day, start and end
+    ('HHmm'). ``popular`` tells whether the hour's first minute lies in that day's interval, and is
+    null when the venue publishes none that can be read. An interval that ends past midnight covers
+    the rest of its own day only. A busy venue is counted in every task before the shuffle.
+    """
+    local = F.from_utc_timestamp("created_at", zone)
+    counted = checkins.groupBy("venueid", (F.weekday(local) + 1).alias("day"), F.hour(local).alias("hour")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.avg("count").alias("mean_count"), F.max("count").alias("max_count"))
+    published = hours.select("venueid", "day", minute_of_day(F.col("start")).alias("opens"), minute_of_day(F.col("end")).alias("closes"))
+    minute = F.col("hour") * 60
+    popular = (minute >= F.col("opens")) & ((minute < F.col("closes")) | (F.col("closes") <= F.col("opens")))
+    popular = F.when(F.col("opens").isNotNull() & F.col("closes").isNotNull(), popular)
+    return counted.join(published, ["venueid", "day"], "left").select(
+        "venueid", "day", "hour", "snapshots", "mean_count", "max_count", popular.alias("popular"))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from placetrail import schemas
 from placetrail.functions.time import epoch_seconds, facebook_time, iso_time, twitter_time
+from placetrail.operators.gazetteer import completions
 from placetrail.operators.selection import kth_smallest
-from placetrail.plans import backfill, feed, foursquare, loaders, twitter
+from placetrail.plans import backfill, feed, foursquare, loaders, reports, twitter
 from placetrail.plans.batch import ingest_step, table_counts
 from placetrail.sources.files import parse_delimited
 from placetrail.sources.store import Store
 
-from builders import envelopes, no_gazetteer, tip, tips, tweet, tweets, venue
+from builders import envelopes, gazetteer, no_gazetteer, tip, tips, tweet, tweets, venue
 
 EMPTY_MAP = "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE"
 
@@ -276,3 +277,24 @@ def test_top_k_ties_and_binary_order(spark):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     kws = spark.createDataFrame([("ก",), ("a",), ("Z",), (" z",), ("é",)], "keyword STRING")
     assert [r["keyword"] for r in first_rows(kws, "keyword", 4).collect()] == [" z", "Z", "a", "é"]
+
+
+def test_busy_hours_across_midnight(spark):
+    # Made-up snapshots; 2024-01-01 is a Monday, and Thai time is seven hours ahead.
+    at = [("v", dt.datetime(2024, 1, 1, 15, 59), 4), ("v", dt.datetime(2024, 1, 1, 15, 0), 0), ("v", dt.datetime(2024, 1, 1, 17, 0), 5),
+          ("v", dt.datetime(2024, 1, 1, 14, 0), 1), ("w", dt.datetime(2024, 1, 1, 1, 0), 2), ("x", dt.datetime(2024, 1, 1, 1, 0), 2)]
+    checkins = spark.createDataFrame(at, "venueid string, created_at timestamp, count bigint")
+    hours = spark.createDataFrame([("v", 1, "2200", "0200"), ("v", 2, "0100", "0200"), ("w", 1, "8am", "0900"), ("y", 1, "0800", "0900")],
+                                  "venueid string, day int, start string, `end` string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in reports.busy_hours(checkins, hours).collect()}
+    assert got == {("v", 1, 22): (2, 2.0, 4, True), ("v", 1, 21): (1, 1.0, 1, False), ("v", 2, 0): (1, 5.0, 5, False),
+                   ("w", 1, 8): (1, 2.0, 2, None), ("x", 1, 8): (1, 2.0, 2, None)}
+
+
+def test_completions_join_whole_keywords(spark):
+    names = ["Siam Square", "siam", "Silom", None, "S"]
+    entries = gazetteer(spark, [(f"g{i}", n, None, None, "TH", 1, 13.0, 100.0) for i, n in enumerate(names)])
+    keywords = spark.createDataFrame([("Siam ",), ("s",), ("siam square mall",), ("",)], "keyword string")
+    got = {(r.keyword, r.gaz_id) for r in completions(keywords, entries).collect()}
+    assert got == {("Siam ", "g0"), ("Siam ", "g1"), ("s", "g0"), ("s", "g1"), ("s", "g2"), ("s", "g4")}
+    assert completions(keywords.limit(0), entries).count() == 0
