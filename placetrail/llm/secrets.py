@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.llm.tables import steps, texts_of
+from placetrail.session import keep
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -116,7 +117,8 @@ def common_words(docs: DataFrame, limit: int = KNOWN_WORDS) -> list[str]:
     """The commonest words of all texts in lower case, most frequent first, ties in alphabetical order.
 
     Words inside values of credential contexts don't count, or a password would vouch for itself.
-    Tasks count before the shuffle; ``limit`` bounds what reaches the driver.
+    Words of about equal frequency are taken all or none, as long as no more than ``limit`` come
+    together; only these reach the driver. Tasks count before the shuffle.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -137,8 +139,18 @@ def common_words(docs: DataFrame, limit: int = KNOWN_WORDS) -> list[str]:
         yield counts()
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n bigint")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    # Eight levels for each doubling of the count, so a few hundred at most.
+    words = keep(counted.groupBy("word").agg(F.sum("n").alias("n")).withColumn("level", F.floor(8 * F.log2("n"))))
+    room, lowest = limit, None
+    for row in sorted(words.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= row["words"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    if lowest is None:
+        return []
+    top = words.where(F.col("level") >= lowest).collect()
+    return [row["word"] for row in sorted(top, key=lambda row: (-row["n"], row["word"]))]
 
 
 def find_secrets(text: str, rank: dict[str, float] = RANKS, least_cost: float = SECRET_COST) -> list[tuple]:
