@@ -9,16 +9,16 @@ and distances are whole numbers and exact.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetrail.llm.tables import bytes_of, small_side, steps, texts_of
+from placetrail.llm.tables import small_side, steps
 from placetrail.session import keep
 
 LEAST_DOCS = 30
@@ -39,8 +39,8 @@ GOES_ON = b" "
 PLACES = 1 << 24
 # Spark hashes a row of columns from this seed on, each column with the hash so far.
 SEED = 42
-# Distinct terms, and bytes of them, that a task holds before it hands on its counts.
-HELD, HELD_BYTES = 400_000, 32 << 20
+# Text that a task counts in one step.
+STEP_BYTES = 16 << 20
 
 
 def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -90,17 +90,17 @@ def _level(docs: DataFrame, before: int, size: int, table: bytes | None) -> Data
     Terms of up to ``before`` bytes are complete already, and of the others only those whose
     prefix of that length is in the table of kept ones can still be frequent.
     """
-    def key_of(lang: int, term: bytes) -> bytes | None:
-        if len(term) <= before or table is not None and not _holds(table, lang, term[:before] + GOES_ON):
-            return None
-        return term if len(term) <= size else term[:size] + GOES_ON
-
-    def count(held: dict, keys: dict, text: bytes) -> None:
-        own = set(map(keys.__getitem__, set(text.translate(TERM_BYTES).split())))
-        own.discard(None)
-        held.update(own)
+    def keys_of(lang: int, terms: pa.Array) -> pa.Array:
+        keys = pc.if_else(pc.greater(pc.binary_length(terms), size), _prefixes(terms, size), terms)
+        if table is None:
+            return keys
+        # Many terms share a prefix, so each prefix is looked up once.
+        begun = pc.if_else(pc.greater(pc.binary_length(terms), before), _prefixes(terms, before), pa.scalar(None, pa.binary()))
+        begun = begun.dictionary_encode()
+        kept = pa.array(_marked(table, _codes(begun.dictionary, lang))).take(begun.indices)
+        return pc.if_else(kept, keys, pa.scalar(None, pa.binary()))
 
-    return _counted(docs, "lang", key_of, count, pa.binary()).withColumnRenamed("count", "docs")
+    return _counted(docs, "lang", keys_of, pa.binary()).withColumnRenamed("count", "docs")
 
 
 def _occurrences(docs: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFrame:
@@ -110,75 +110,84 @@ def _occurrences(docs: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFr
     """
     table = _bit_table(terms, "term") or bytes(PLACES // 8)
 
-    def key_of(lang: int, term: bytes) -> int | None:
-        code = xxhash.xxh64_intdigest(term, lang)
-        return (code ^ 1 << 63) - (1 << 63) if _marked(table, code) else None
-
-    def count(held: dict, keys: dict, text: bytes) -> None:
-        held.update(map(keys.__getitem__, text.translate(TERM_BYTES).split()))
-        held.pop(None, None)
+    def keys_of(lang: int, terms: pa.Array) -> pa.Array:
+        codes = _codes(terms, lang)
+        return pa.array(codes.view(np.int64), mask=~_marked(table, codes))
 
-    found = _counted(docs.withColumn("group", F.xxhash64("lang", "source")), "group", key_of, count, pa.int64())
+    found = _counted(docs.withColumn("group", F.xxhash64("lang", "source")), "group", keys_of, pa.int64())
     names = small_side(groups.select("source", F.xxhash64("lang", "source").alias("group")), 24, ("source",))
     coded = small_side(terms.select("lang", "term", F.xxhash64("lang", "term").alias("key")), 48, ("lang", "term"))
     return keep(found.join(coded, "key").join(names, "group").select("lang", "source", "term", "count"))
 
 
-class _Keys(dict):
-    """What each term of a language counts as; worked out once for each term while it is remembered."""
-
-    def __init__(self, lang: str, key_of: Callable[[int, bytes], bytes | None]):
-        super().__init__()
-        self.lang, self.key_of, self.size = xxhash.xxh64_intdigest(lang.encode(), SEED), key_of, 0
-
-    def __missing__(self, term: bytes) -> bytes | None:
-        self.size += len(term)
-        if len(self) >= HELD or self.size > HELD_BYTES:
-            self.clear()
-            self.size = len(term)
-        self[term] = key = self.key_of(self.lang, term)
-        return key
+def _counted(docs: DataFrame, by: str, keys_of: Callable[[int, pa.Array], pa.Array], key_type: pa.DataType) -> DataFrame:
+    """Counts of keys (``by``, ``key``, ``count``), added up over all tasks.
 
-
-def _counted(docs: DataFrame, by: str, key_of: Callable, count: Callable, key_type: pa.DataType) -> DataFrame:
-    """Counts by group and key (``by``, ``key``, ``count``), added up over all tasks. A group has one language."""
+    ``keys_of`` gives the key of each distinct term of a language, null for terms that don't count. By
+    ``lang``, a key counts once for each document that holds it; by ``group``, at every occurrence.
+    """
     docs = docs.select("lang", "text", *{by} - {"lang"})
     group_type = docs.schema[by].dataType.simpleString()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str | int, Counter] = {}
-        keys: dict[str, _Keys] = {}
         for batch in batches:
-            for part in steps(batch, "text", HELD_BYTES // 8):
-                for lang, group, text in zip(texts_of(part, "lang"), part.column(by).to_pylist(), bytes_of(part)):
-                    if lang not in keys:
-                        keys[lang] = _Keys(lang, key_of)
-                    count(held.setdefault(group, Counter()), keys[lang], text)
-                if sum(map(len, held.values())) > HELD:
-                    yield from handed_on(held)
-                    held.clear()
-                if len(keys) > 1 and sum(map(len, keys.values())) > HELD:
-                    keys.clear()
-        yield from handed_on(held)
-
-    def handed_on(held: dict[str | int, Counter]) -> Iterator[pa.RecordBatch]:
-        for group, own in held.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([group] * len(own), pa.string() if by == "lang" else pa.int64()), pa.array(list(own), key_type), pa.array(list(own.values()), pa.int64())],
-                [by, "key", "count"])
+            for part in steps(batch, "text", STEP_BYTES):
+                for lang in pc.unique(part.column("lang")).to_pylist():
+                    yield count(lang, part.filter(pc.equal(part.column("lang"), lang)))
+
+    def count(lang: str, part: pa.RecordBatch) -> pa.RecordBatch:
+        rows, numbers, terms = _terms(part.column("text"))
+        keys = keys_of(xxhash.xxh64_intdigest(lang.encode(), SEED), terms).dictionary_encode()
+        found = pc.fill_null(keys.indices, -1).to_numpy(zero_copy_only=False)[numbers]
+        groups = part.column(by).dictionary_encode()
+        owners = rows if by == "lang" else groups.indices.to_numpy()[rows]
+        width = max(len(keys.dictionary), 1)
+        pairs, counts = np.unique((owners.astype(np.int64) * width + found)[found >= 0], return_counts=True)
+        owners, found = np.divmod(pairs, width)
+        if by == "lang":
+            found, counts = np.unique(found, return_counts=True)
+            owners = np.zeros(len(found), np.int64)
+        return pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(owners)), keys.dictionary.take(pa.array(found)),
+                                           pa.array(counts, pa.int64())], [by, "key", "count"])
 
     found = docs.mapInArrow(tally, f"{by} {group_type}, key {'binary' if key_type == pa.binary() else 'bigint'}, count bigint")
     return found.groupBy(by, "key").agg(F.sum("count").alias("count"))
 
 
-def _holds(table: bytes, lang: int, key: bytes) -> int:
-    """Whether the table has a key of a language, given by its hash; other keys may share the place."""
-    return _marked(table, xxhash.xxh64_intdigest(key, lang))
-
-
-def _marked(table: bytes, code: int) -> int:
-    place = code % PLACES
-    return table[place >> 3] >> (place & 7) & 1
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the number of every term of the texts, in order, and the distinct terms by number."""
+    texts = texts.cast(pa.large_binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    joined = b"".join(t.as_buffer() for t in texts if t.is_valid).translate(TERM_BYTES)
+    inside = np.frombuffer(joined, np.uint8) != TERM_BYTES[0]
+    # A term starts, or ends, where its neighbour is a separator or belongs to another text.
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    borders = ends[(ends > 0) & (ends < len(inside))]
+    first[borders], last[borders - 1] = inside[borders], inside[borders - 1]
+    starts = np.flatnonzero(first)
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(np.flatnonzero(last) - starts + 1, out=offsets[1:])
+    letters = joined.translate(None, TERM_BYTES[:1])
+    terms = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    rows = np.repeat(np.arange(len(ends)), np.diff(np.searchsorted(starts, ends), prepend=0))
+    return rows, terms.indices.to_numpy(), terms.dictionary
+
+
+def _prefixes(terms: pa.Array, size: int) -> pa.Array:
+    return pc.binary_join_element_wise(pc.binary_slice(terms, 0, size), GOES_ON, b"")
+
+
+def _codes(keys: pa.Array, lang: int) -> np.ndarray:
+    """The hashes that Spark's ``xxhash64`` gives for a language, known by its own hash, and each key."""
+    return np.fromiter((xxhash.xxh64_intdigest(k, lang) for k in keys.to_numpy(zero_copy_only=False)), np.uint64, len(keys))
+
+
+def _marked(table: bytes, codes: np.ndarray) -> np.ndarray:
+    """Whether the table has the keys with these hashes; other keys may share the place."""
+    places = (codes % np.uint64(PLACES)).astype(np.int64)
+    return (np.frombuffer(table, np.uint8)[places >> 3] >> (places & 7) & 1).astype(bool)
 
 
 def _bit_table(rows: DataFrame, key: str) -> bytes | None:
