@@ -397,12 +397,12 @@ def append_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_typed_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tips appended in batches that differ in which fields are missing; one schema reads all."""
+    """Tips appended in batches that lack a text or every author's last name; one schema reads all."""
     (env,) = _inputs(spark, data_dir, "envelopes")
     store = new_store(spark)
-    vm = spark.createDataFrame([], "venueid STRING, vseq BIGINT, place_seq BIGINT, place_lat DOUBLE, place_lng DOUBLE")
-    for b in _tip_batches(keep(env.where(F.col("kind") == "tips")), 3):
-        foursquare.ingest_tips(store, b, vm)
+    columns = ["tipid", "seq", "created_at", "message", "venueid", "userid"]
+    for batch in foursquare.tips_by_missing_field(env):
+        store.append("FQ_TIP", batch.select(*columns))
     return store.read("FQ_TIP").select("tipid", "created_at", "message", "venueid", "userid")
 
 

@@ -158,6 +158,18 @@ def ingest_tips(store: Store, envelopes: DataFrame, venue_map: DataFrame, users:
     return _ingest_items(store, envelopes, venue_map, "tips", users)
 
 
+def tips_by_missing_field(envelopes: DataFrame) -> list[DataFrame]:
+    """The first copy of every tip in three batches: without a text, by authors without a last name, the rest.
+
+    Types read from the first two alone would differ from the third's, as one field is always missing there.
+    """
+    no_last_name = F.col("it.user.lastName").isNull().alias("no_last_name")
+    found = tip_items(envelopes, no_last_name).where(F.col("tipid").isNotNull() & F.col("created_at").isNotNull())
+    tips = keep(first_per_key(found, ["tipid"], ORDER))
+    no_text = F.col("message").isNull()
+    return [tips.where(no_text), tips.where(~no_text & F.col("no_last_name")), tips.where(~no_text & ~F.col("no_last_name"))]
+
+
 def ingest_photos(store: Store, envelopes: DataFrame, venue_map: DataFrame, users: bool = True) -> DataFrame:
     """As ingest_tips, for photos; ``photo`` is the prefix followed by the suffix."""
     return _ingest_items(store, envelopes, venue_map, "photos", users)

@@ -7,7 +7,7 @@ repeated item is the first: lowest ``seq``, then group position, then item posit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetrail import schemas
@@ -63,14 +63,17 @@ def _user_cols() -> list:
     ]
 
 
-def tip_items(envelopes: DataFrame) -> DataFrame:
-    """One row per element of ``tips.items``: tip id, time, text, venue and author."""
+def tip_items(envelopes: DataFrame, *more: Column) -> DataFrame:
+    """One row per element of ``tips.items``: tip id, time, text, venue and author.
+
+    ``more`` are further columns, taken from the element ``it``.
+    """
     return _fq_items(envelopes, "tips").select(
         "seq", "received_at", "group_pos", "pos",
         F.col("it.id").alias("tipid"),
         epoch_seconds(F.col("it.createdAt")).alias("created_at"),
         F.col("it.text").alias("message"),
-        "venueid", *_user_cols(),
+        "venueid", *_user_cols(), *more,
     )
 
 

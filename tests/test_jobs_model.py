@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from placetrail import jobs
+from placetrail.plans.foursquare import tips_by_missing_field
 
 from compare import _norm
 from model import Model, dist, parse_latlng, valid_point
@@ -243,3 +244,17 @@ def test_load_foursquare_counts(spark, data_dir):
             "FQ_PHOTO": len(photos), "FQ_USER": len(users)}
     got = {r["table_name"]: r["row_count"] for r in jobs.load_foursquare(spark, data_dir).collect()}
     assert got == want
+
+
+def test_typed_tip_batches(spark, data_dir, model):
+    cols = ["tipid", "created_at", "message", "venueid", "userid"]
+    want = mrows([dict(v, tipid=k, message=v["payload"]) for k, v in model.tips.items()], cols)
+    assert rows(jobs.append_typed_tips(spark, data_dir), cols) == want
+    # Made-up tips: the second has no text, the third's author no last name, the last repeats an id.
+    items = [{"id": "a", "createdAt": 1, "text": "x", "user": {"id": "u", "firstName": "A", "lastName": "B"}},
+             {"id": "b", "createdAt": 2, "user": {"id": "u", "firstName": "A", "lastName": "B"}},
+             {"id": "c", "createdAt": 3, "text": "y", "user": {"id": "v", "firstName": "C"}},
+             {"id": "a", "createdAt": 4, "user": {"id": "v", "firstName": "C"}}]
+    body = json.dumps({"venueId": "1", "tips": {"count": 4, "items": items}})
+    made = spark.createDataFrame([(1, None, "tips", body)], "seq BIGINT, received_at TIMESTAMP, kind STRING, body STRING")
+    assert [[r.tipid for r in b.collect()] for b in tips_by_missing_field(made)] == [["b"], ["c"], ["a"]]
