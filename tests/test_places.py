@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from placetrail.operators.election import RoundLimitExceeded, elect_founders
 from placetrail.operators.spatial import radius_pairs
-from placetrail.plans.registration import register, registration_requests
+from placetrail.plans.places import match_candidates
+from placetrail.plans.registration import accept, elect, register, registration_requests
 
 from builders import envelopes, gazetteer, north, no_gazetteer, venue
 from model import dist
@@ -165,3 +166,22 @@ def test_same_name_far_apart_shares_first_place(spark):
     assert rows[1]["place_seq"] == 1 and rows[2]["place_seq"] == 2
     assert rows[2]["keyword_place_seq"] == 1
     assert reg.places.count() == 2 and reg.keywords.count() == 1
+
+
+def test_requests_for_one_keyword_share_its_candidates(spark):
+    """Many requests for a widely used name: its candidates are probed once for the name, not for each request."""
+    gaz = gazetteer(spark, [(f"g{i}", "Twin Court", [], "a", "TH", i, 13.5 + i / 100, 100.5) for i in range(30)])
+    env = envelopes(spark, [(1, "venue", venue("v1", "Far Pier", 13.79, 100.5))]
+                    + [(2 + i, "place", {"keyword": "Twin Court"}) for i in range(40)])
+    accepted = accept(registration_requests(env), gaz)
+    assert accepted.candidates.select(F.explode("probes")).count() == 30
+    assert "probes" not in accepted.requests.columns
+    assert {r["place_seq"] for r in elect(spark, accepted, accepted.requests).collect()} == {1}
+
+
+def test_candidate_match_needs_an_earlier_place(spark):
+    """Requests for one keyword come before and after the place near one of its candidates."""
+    gaz = gazetteer(spark, [("g1", "Twin Court", [], "a", "TH", 1, 13.6, 100.5), ("g2", "Twin Court", [], "a", "TH", 2, 13.7, 100.5)])
+    env = envelopes(spark, [(1, "place", {"keyword": "Twin Court"}), (2, "venue", venue("v1", "Far Pier", 13.7, 100.5)),
+                            (3, "venue", venue("v2", "Near Pier", 13.6, 100.5)), (4, "place", {"keyword": "Twin Court"})])
+    assert [tuple(r) for r in match_candidates(spark, env, gaz).collect()] == [(4, 2)]
