@@ -83,7 +83,7 @@ def export_authors(export: DataFrame) -> DataFrame:
 
 def backfill_rows(export: DataFrame, keywords: DataFrame) -> DataFrame:
     """One tweet row per (tweet, keyword) match, with the keyword's ``query_id`` and the document's raw JSON."""
-    docs = export_documents(export)
+    docs = keep(export_documents(export))
     texts = docs.select(F.col("id_str").alias("id"), F.coalesce(F.col("retweeted_status.text"), F.col("text")).alias("text"))
     tags = tag_by_keyword(texts, keywords).join(keywords.select("keyword", "query_id"), "keyword")
     coords = F.col("coordinates.coordinates")

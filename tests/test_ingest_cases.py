@@ -298,3 +298,13 @@ def test_completions_join_whole_keywords(spark):
     got = {(r.keyword, r.gaz_id) for r in completions(keywords, entries).collect()}
     assert got == {("Siam ", "g0"), ("Siam ", "g1"), ("s", "g0"), ("s", "g1"), ("s", "g2"), ("s", "g4")}
     assert completions(keywords.limit(0), entries).count() == 0
+
+
+def test_names_that_begin_alike_are_not_all_tried(spark):
+    """A text is tried only against names with a rare part in it, not against all that share its first letters."""
+    from placetrail.operators.tagging import candidate_pairs, tag_by_keyword
+
+    kws = spark.createDataFrame([(f"Grand Hall {chr(97 + i // 26) * 3}{chr(97 + i % 26) * 3}",) for i in range(400)] + [("Grand Hall",)], "keyword STRING")
+    texts = spark.createDataFrame([(str(i), "at Grand Hall aaabbb now") for i in range(20)], "id STRING, text STRING")
+    assert candidate_pairs(texts, kws, "id").count() < 20 * 40
+    assert {r["keyword"] for r in tag_by_keyword(texts, kws).collect()} == {"Grand Hall", "Grand Hall aaabbb"}
