@@ -2,6 +2,7 @@
 
 import os
 
+from builders import envelopes, no_gazetteer, tip, tips, venue
 from placetrail import jobs
 from placetrail.operators.spatial import radius_pairs
 
@@ -26,3 +27,14 @@ def test_jobs_have_no_python_nodes(spark):
                 jobs.popular_hours, jobs.normalize_timestamps, jobs.tag_by_keyword):
         plan = _plan(job(spark, data_dir))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_venue_steps_read_no_bodies_of_other_kinds(spark, tmp_path):
+    made_up = [(1, "venue", venue("v1", "Pier", 14.9, 101.9)), (2, "tips", tips("v1", [tip("t1", 1700000000, "nice")])),
+               (3, "checkin", {"venueId": "v1", "hereNow": {"count": 3}})]
+    envelopes(spark, made_up).write.parquet(str(tmp_path / "envelopes.parquet"))
+    no_gazetteer(spark).write.parquet(str(tmp_path / "gazetteer.parquet"))
+    _, env, venues = jobs._venues(spark, str(tmp_path), "tips")
+    assert [v.venueid for v in venues.collect()] == ["v1"]
+    assert sorted(r.kind for r in env.collect()) == ["tips", "venue"]
+    assert "PartitionFilters: [isnotnull(kind" in _plan(env.where("kind = 'venue'"))
