@@ -4,6 +4,7 @@ import os
 
 from builders import envelopes, no_gazetteer, tip, tips, venue
 from placetrail import jobs
+from placetrail.operators.dedup import new_rows
 from placetrail.operators.spatial import radius_pairs
 
 
@@ -38,3 +39,11 @@ def test_venue_steps_read_no_bodies_of_other_kinds(spark, tmp_path):
     assert [v.venueid for v in venues.collect()] == ["v1"]
     assert sorted(r.kind for r in env.collect()) == ["tips", "venue"]
     assert "PartitionFilters: [isnotnull(kind" in _plan(env.where("kind = 'venue'"))
+
+
+def test_only_small_batches_of_keys_pass_through_the_driver(spark):
+    stored = spark.range(150_000, 300_000)
+    for size, broadcast in ((1_000, True), (200_000, False)):
+        fresh = new_rows(spark.range(size), stored, ["id"])
+        assert ("strategy=broadcast" in fresh._jdf.queryExecution().analyzed().toString()) == broadcast
+        assert fresh.count() == min(size, 150_000)
