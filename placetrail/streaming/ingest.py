@@ -21,8 +21,9 @@ from placetrail.operators.dedup import first_per_key
 from placetrail.plans.batch import ingest_step
 from placetrail.plans.items import ORDER, photo_items, tip_items, tweet_items
 from placetrail.plans.registration import register_envelopes
+from placetrail.sources.envelopes import laid_out
 from placetrail.sources.store import Store
-from placetrail.session import keep, stage_scope
+from placetrail.session import stage_scope
 
 
 def _start(stream: DataFrame, step, checkpoint_location: str, available_now: bool, query_name: str | None) -> StreamingQuery:
@@ -69,7 +70,8 @@ def start_insert_new(envelopes: DataFrame, store: Store, checkpoint_location: st
     """Keep the first sighting of every tweet, tip and photo id across micro-batches."""
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        insert_seen(store, batch)
+        with stage_scope(batch.sparkSession, f"epoch-{epoch_id}"):
+            insert_seen(store, batch)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)
 
@@ -80,7 +82,7 @@ def start_register(envelopes: DataFrame, store: Store, gazetteer: DataFrame, che
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         with stage_scope(batch.sparkSession, f"epoch-{epoch_id}"):
-            kinds = keep(batch.where(F.col("kind").isin("place", "venue")))
+            kinds = laid_out(batch.where(F.col("kind").isin("place", "venue")))
             register_envelopes(batch.sparkSession, store, kinds, gazetteer)
 
     return _start(envelopes, step, checkpoint_location, available_now, query_name)

@@ -6,6 +6,7 @@ from builders import envelopes, no_gazetteer, tip, tips, venue
 from placetrail import jobs
 from placetrail.operators.dedup import new_rows
 from placetrail.operators.spatial import radius_pairs
+from placetrail.sources.envelopes import decoded, envelope_rejects, laid_out
 
 
 def _plan(df):
@@ -41,6 +42,19 @@ def test_venue_steps_read_no_bodies_of_other_kinds(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(kind" in _plan(env.where("kind = 'venue'"))
 
 
+def test_laid_out_envelopes_are_checked_once(spark):
+    made_up = [(1, "tips", tips("v1", [tip("t1", 1700000000, "nice")])), (2, "tips", {"venueId": "v1"}), (3, "tips", "{"),
+               (4, "tips", None), (5, "ping", {}), (6, "checkin", {"venueId": "v1", "hereNow": {"count": 3}})]
+    env = envelopes(spark, made_up)
+    ready = laid_out(env)
+    for step in (envelope_rejects, lambda e: decoded(e, "tips"), lambda e: decoded(e, "checkin")):
+        assert sorted(map(repr, step(ready).collect())) == sorted(map(repr, step(env).collect()))
+        plan = _plan(step(ready))
+        assert "PartitionFilters: [" in plan and "reject_reason" in plan and "CASE WHEN" not in plan
+    assert {r.seq: r.reason for r in envelope_rejects(ready).collect()} == {
+        2: "missing field", 3: "bad json", 4: "null body", 5: "unknown kind"}
+
+
 def test_only_small_batches_of_keys_pass_through_the_driver(spark):
     stored = spark.range(150_000, 300_000)
     for size, broadcast in ((1_000, True), (200_000, False)):
